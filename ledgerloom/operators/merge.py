@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keys import assign_surrogate_keys, first_per_key, max_id
+from ledgerloom.operators.keys import first_per_key
 
 
 def new_keys(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
@@ -60,14 +60,15 @@ def land_documents(
     Without ``only_newer`` the row with the greatest ``seq`` wins even if it is older
     (plain arrival order).  With it, a row replaces the landed one only when its
     ``(update_ts, seq)`` is greater, so late versions never overwrite newer ones.
-    The landed ``id`` is given on first insert and kept on every overwrite.
+    The landed ``id`` is given on first insert (the ``seq`` of the row that first
+    landed the document, unique and stable) and kept on every overwrite.
 
     Returns ``id, object_id, object_value, update_ts, seq``.
     """
     order = ["update_ts", "seq"] if only_newer else ["seq"]
     winner = first_per_key(batch.select("seq", key, "update_ts", "object_value"), [key], order, last=True)
     if target is None:
-        return assign_surrogate_keys(winner, ["seq"]).select("id", key, "object_value", "update_ts", "seq")
+        return winner.withColumn("id", F.col("seq")).select("id", key, "object_value", "update_ts", "seq")
     t = target.select(
         F.col("id").alias("t_id"),
         F.col(key),
@@ -89,6 +90,4 @@ def land_documents(
         F.when(batch_wins, F.col("update_ts")).otherwise(F.col("t_ts")).alias("update_ts"),
         F.when(batch_wins, F.col("seq")).otherwise(F.col("t_seq")).alias("seq"),
     )
-    existing = merged.where(F.col("t_id").isNotNull()).withColumnRenamed("t_id", "id")
-    fresh = assign_surrogate_keys(merged.where(F.col("t_id").isNull()).drop("t_id"), ["seq"], start=max_id(target))
-    return existing.unionByName(fresh.select(*existing.columns))
+    return merged.select(F.coalesce(F.col("t_id"), F.col("seq")).alias("id"), key, "object_value", "update_ts", "seq")

@@ -39,6 +39,7 @@ def scd2_merge(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     id_col: str | None = None,
+    id_from_order=None,
 ) -> Scd2Result:
     """Apply ordered changes to type-2 history.
 
@@ -52,7 +53,8 @@ def scd2_merge(
     Open versions remember the order and time of the last change applied to them
     (``_last_ord``, ``_last_ts``), so replayed changes are skipped and a later batch
     continues exactly where this one stopped.  New versions get ids after the
-    largest existing one when ``id_col`` is given.
+    largest existing one when ``id_col`` is given, or ``id_from_order(order)`` of the
+    change that opened them (a function of the order struct) when that is unique.
 
     All window functions share one partitioning by ``key``; only the versions of keys
     that occur in ``changes`` are shuffled with them.
@@ -123,7 +125,11 @@ def scd2_merge(
         F.col("_ord").getField(order_cols[0]).alias("_bucket"),
         F.col("_ord").alias("_open_ord"),
     )
-    if id_col:
+    if id_col and id_from_order is not None:
+        fresh_versions = fresh_versions.withColumn(
+            id_col, F.coalesce(F.col("_id"), id_from_order(F.col("_open_ord")).cast("bigint"))
+        ).drop("_id")
+    elif id_col:
         known = fresh_versions.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col)
         unnumbered = fresh_versions.where(F.col("_id").isNull()).drop("_id")
         numbered = assign_surrogate_keys(

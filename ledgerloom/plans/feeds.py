@@ -25,9 +25,23 @@ from ledgerloom.functions.timestamps import date_text, parse_order_timestamp
 from ledgerloom.schemas import BONUS_TRANSACTION, FINAL_STATUSES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for per-row parsing.
+
+    JSON parsing is the costliest step per row.  A scan of a few large files can
+    yield fewer partitions than the session has cores; only then are rows dealt out
+    round-robin first.  Scans of a large table already have enough partitions and
+    are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def documents(exports: DataFrame) -> DataFrame:
     """Export rows with the parsed payload ``_v`` and ``is_valid``."""
-    return exports.withColumn("_v", parse_payload(F.col("doc"))).withColumn("is_valid", F.col("_v").isNotNull())
+    return spread(exports).withColumn("_v", parse_payload(F.col("doc"))).withColumn("is_valid", F.col("_v").isNotNull())
 
 
 def canonical_documents(exports: DataFrame) -> DataFrame:
@@ -128,7 +142,7 @@ def order_fields(exports: DataFrame) -> DataFrame:
 
 def bonus_transactions(events: DataFrame) -> DataFrame:
     """Distinct ``bonus_transaction`` events with ``is_valid`` and ``order_key``."""
-    typed = events.where(F.col("event_type") == BONUS_TRANSACTION).dropDuplicates(["id"])
+    typed = spread(events.where(F.col("event_type") == BONUS_TRANSACTION).dropDuplicates(["id"]))
     parsed = typed.withColumn("_v", parse_payload(F.col("event_value")))
     return parsed.select(
         "id",

@@ -1,5 +1,9 @@
 """Model (dimension and fact) loads.
 
+Surrogate ids are the load position (``seq``) of the change that created the row:
+unique, never changed, independent of partitioning, and given without a shuffle.
+Products, where one change creates several rows, are numbered instead.
+
 Every load takes the current table (None when empty) and a batch of changes and
 returns the next table plus the rejected candidates.  A full build is one call with
 no current table and every change as the batch; incremental runs feed successive
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.timestamps import calendar_parts
-from ledgerloom.operators.keys import assign_surrogate_keys, first_per_key, max_id
+from ledgerloom.operators.keys import first_per_key
 from ledgerloom.operators.lookups import first_failure, latest_versions, lookup_as_of, lookup_surrogate
 from ledgerloom.operators.merge import insert_if_absent
 from ledgerloom.operators.scd2 import current_versions, scd2_merge
@@ -60,7 +64,7 @@ def load_dm_users(current: DataFrame | None, users: DataFrame) -> LoadResult:
         "seq",
     )
     fresh = insert_if_absent(current, accepted, ["user_id"], ["seq"])
-    added = assign_surrogate_keys(fresh, ["seq"], start=max_id(current)).select(*DM_USERS_COLUMNS)
+    added = fresh.withColumn("id", F.col("seq")).select(*DM_USERS_COLUMNS)
     return LoadResult(_append(current, added), added, rejects)
 
 
@@ -90,6 +94,7 @@ def load_dm_restaurants(current: DataFrame | None, restaurants: DataFrame) -> Lo
         valid_from="active_from",
         valid_to="active_to",
         id_col="id",
+        id_from_order=lambda order: order["seq"],
     )
     late = merged.late.select(
         "seq", F.col("restaurant_id").alias("object_id"), "update_ts", F.lit(True).alias("is_valid"),
@@ -109,8 +114,8 @@ def load_dm_timestamps(current: DataFrame | None, orders: DataFrame) -> LoadResu
     times = finals.where(F.col("ts").isNotNull()).select("ts", "seq")
     fresh = insert_if_absent(current, times, ["ts"], ["seq"])
     parts = calendar_parts(F.col("ts"))
-    added = assign_surrogate_keys(fresh, ["seq"], start=max_id(current)).select(
-        "id", "ts", *[expr.alias(name) for name, expr in parts.items()], "seq"
+    added = fresh.select(
+        F.col("seq").alias("id"), "ts", *[expr.alias(name) for name, expr in parts.items()], "seq"
     )
     return LoadResult(_append(current, added), added, rejects)
 
@@ -222,7 +227,7 @@ def load_dm_orders(
         "ts",
         "seq",
     )
-    added = assign_surrogate_keys(accepted, ["seq"], start=max_id(current)).select(*DM_ORDERS_COLUMNS)
+    added = accepted.withColumn("id", F.col("seq")).select(*DM_ORDERS_COLUMNS)
     return LoadResult(_append(current, added), added, rejects)
 
 

@@ -65,15 +65,29 @@ class LandingResult:
     """Batch rows whose document is not a JSON object."""
 
 
-def land_changed_documents(current: DataFrame | None, exports: DataFrame, only_newer: bool = True) -> LandingResult:
-    """Land a batch of exported documents: quarantine, canonicalise, upsert on object id.
+def check_documents(exports: DataFrame) -> DataFrame:
+    """Export rows with ``is_valid`` and, for valid ones, the canonical ``object_value``.
 
-    With ``only_newer`` a landed row is replaced only by a greater ``(update_ts, seq)``.
+    The one place a landing batch is parsed; callers may persist the result.
     """
     docs = feeds.documents(exports)
-    quarantine = docs.where(~F.col("is_valid")).select("seq", "object_id", "update_ts", F.col("doc").alias("raw"))
-    changes = docs.where("is_valid").select(
-        "seq", "object_id", "update_ts", feeds.canonical_json(F.col("_v")).alias("object_value"), "doc"
+    return docs.select(
+        "seq", "object_id", "update_ts", "doc", "is_valid",
+        F.when(F.col("is_valid"), feeds.canonical_json(F.col("_v"))).alias("object_value"),
     )
+
+
+def land_checked_documents(current: DataFrame | None, checked: DataFrame, only_newer: bool = True) -> LandingResult:
+    """Land documents already passed through :func:`check_documents`."""
+    quarantine = checked.where(~F.col("is_valid")).select("seq", "object_id", "update_ts", F.col("doc").alias("raw"))
+    changes = checked.where("is_valid").select("seq", "object_id", "update_ts", "object_value", "doc")
     table = land_documents(current, changes, only_newer=only_newer)
     return LandingResult(table, changes, quarantine)
+
+
+def land_changed_documents(current: DataFrame | None, exports: DataFrame, only_newer: bool = True) -> LandingResult:
+    """Land a batch of exported documents: quarantine, canonicalise, upsert on object id.
+
+    With ``only_newer`` a landed row is replaced only by a greater ``(update_ts, seq)``.
+    """
+    return land_checked_documents(current, check_documents(exports), only_newer)

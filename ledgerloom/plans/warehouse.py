@@ -227,27 +227,30 @@ class Warehouse:
             batch = exports
         else:
             batch = exports.where(after_composite_cursor(last_ts, last_key) | (F.col("seq") > F.lit(last_seq)))
-        stats = batch.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.struct("update_ts", "object_id")).alias("pair"),
-            F.max("seq").alias("seq"),
-        ).first()
-        if not stats["n"]:
-            return "empty"
-        pair = stats["pair"]
-        if (pair["update_ts"], pair["object_id"]) < (last_ts, last_key):
-            pair = {"update_ts": last_ts, "object_id": last_key}
-        result = staging.land_changed_documents(self.table(workflow), batch, only_newer=True)
-        raw_valid = feeds.documents(batch).where("is_valid").select("seq", "object_id", "update_ts", "doc")
-        nxt = Cursor(
-            workflow, cur.commit + 1, last_ts=pair["update_ts"], last_key=pair["object_id"],
-            last_seq=max(int(stats["seq"]), last_seq), rows=int(stats["n"]),
-        )
-        self._commit(workflow, nxt, {
-            workflow: result.table,
-            f"{workflow}_changes": raw_valid,
-            f"{workflow}_quarantine": result.quarantine,
-        })
+        checked = staging.check_documents(batch).persist()
+        try:
+            stats = checked.agg(
+                F.count(F.lit(1)).alias("n"),
+                F.max(F.struct("update_ts", "object_id")).alias("pair"),
+                F.max("seq").alias("seq"),
+            ).first()
+            if not stats["n"]:
+                return "empty"
+            pair = stats["pair"]
+            if (pair["update_ts"], pair["object_id"]) < (last_ts, last_key):
+                pair = {"update_ts": last_ts, "object_id": last_key}
+            result = staging.land_checked_documents(self.table(workflow), checked, only_newer=True)
+            nxt = Cursor(
+                workflow, cur.commit + 1, last_ts=pair["update_ts"], last_key=pair["object_id"],
+                last_seq=max(int(stats["seq"]), last_seq), rows=int(stats["n"]),
+            )
+            self._commit(workflow, nxt, {
+                workflow: result.table,
+                f"{workflow}_changes": result.changes.select("seq", "object_id", "update_ts", "doc"),
+                f"{workflow}_quarantine": result.quarantine,
+            })
+        finally:
+            checked.unpersist()
         return "loaded"
 
     def _load_stg_users(self, sources: dict[str, DataFrame]) -> str:
@@ -302,10 +305,12 @@ class Warehouse:
         changes, upto = self._changes("dm_products", "stg_restaurants")
         if changes is None or (nxt := self._model_cursor("dm_products", changes, upto)) is None:
             return "empty"
-        result = model.load_dm_products(
-            self.table("dm_products"), feeds.menu_items(changes), self.table("dm_restaurants")
-        )
-        self._commit("dm_products", nxt, {"dm_products": result.table, "dm_products_rejects": result.rejects})
+        items = feeds.menu_items(changes).persist()
+        try:
+            result = model.load_dm_products(self.table("dm_products"), items, self.table("dm_restaurants"))
+            self._commit("dm_products", nxt, {"dm_products": result.table, "dm_products_rejects": result.rejects})
+        finally:
+            items.unpersist()
         return "loaded"
 
     def _load_dm_orders(self, sources: dict[str, DataFrame]) -> str:
@@ -335,22 +340,25 @@ class Warehouse:
         if events is None:
             return "empty"
         events = events.where(F.col("event_type") == "bonus_transaction")
-        if (nxt := self._model_cursor("fct_product_sales", events, upto, id_col="id")) is None:
-            return "empty"
-        transactions = feeds.bonus_transactions(events)
-        heads = transactions.select("id", "event_ts", "is_valid", "order_key")
-        result = model.load_fct_product_sales(
-            self.table("fct_product_sales"), heads, feeds.transaction_lines(transactions),
-            self.table("dm_orders"), self.table("dm_products"),
-        )
-        retry_rows = events.dropDuplicates(["id"]).join(
-            result.retry.select(F.col("event_id").alias("id")), "id", "left_semi"
-        )
-        self._commit("fct_product_sales", nxt, {
-            "fct_product_sales": result.added,
-            "fct_product_sales_rejects": result.rejects,
-            "fct_product_sales_retry": retry_rows,
-        })
+        transactions = feeds.bonus_transactions(events).persist()
+        try:
+            if (nxt := self._model_cursor("fct_product_sales", transactions, upto, id_col="id")) is None:
+                return "empty"
+            heads = transactions.select("id", "event_ts", "is_valid", "order_key")
+            result = model.load_fct_product_sales(
+                self.table("fct_product_sales"), heads, feeds.transaction_lines(transactions),
+                self.table("dm_orders"), self.table("dm_products"),
+            )
+            retry_rows = transactions.select("id", "event_ts", F.lit("bonus_transaction").alias("event_type"), "event_value").join(
+                result.retry.select(F.col("event_id").alias("id")), "id", "left_semi"
+            )
+            self._commit("fct_product_sales", nxt, {
+                "fct_product_sales": result.added,
+                "fct_product_sales_rejects": result.rejects,
+                "fct_product_sales_retry": retry_rows,
+            })
+        finally:
+            transactions.unpersist()
         return "loaded"
 
     # ------------------------------------------------------------ mart
