@@ -63,7 +63,9 @@ def text_value(v: Column, path: str) -> Column:
 
 def text_or_default(v: Column, path: str, default: str = "") -> Column:
     """Text of a top-level field: ``default`` when absent, NULL when JSON null."""
-    return F.when(is_absent(v, path), F.lit(default)).otherwise(text_value(v, path))
+    return F.when(v.isNull(), F.lit(None).cast("string")).when(is_absent(v, path), F.lit(default)).otherwise(
+        text_value(v, path)
+    )
 
 
 def object_id(v: Column, path: str) -> Column:
@@ -86,13 +88,15 @@ def money_value(v: Column, path: str) -> Column:
 
 def money_or_zero(v: Column, path: str) -> Column:
     """Exact money, 0 when the key is absent, NULL when JSON null or not numeric."""
-    return F.when(is_absent(v, path), F.lit(0).cast(MONEY)).otherwise(money_value(v, path))
+    return F.when(v.isNull(), F.lit(None).cast(MONEY)).when(is_absent(v, path), F.lit(0).cast(MONEY)).otherwise(
+        money_value(v, path)
+    )
 
 
 def quantity_or_zero(v: Column, path: str) -> Column:
     """Integer quantity truncated toward zero (2.5 gives 2); 0 when absent."""
     exact = F.try_variant_get(v, path, "decimal(38,10)")
-    return F.when(is_absent(v, path), F.lit(0)).otherwise(exact.try_cast("int"))
+    return F.when(v.isNull(), F.lit(None).cast("int")).when(is_absent(v, path), F.lit(0)).otherwise(exact.try_cast("int"))
 
 
 _OID_WRAPPER = r'\{"\$oid":("(?:[^"\\]|\\.)*")\}'
