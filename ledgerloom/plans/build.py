@@ -1,18 +1,20 @@
 """A full build of staging, model and mart from the raw exports, in one session.
 
-Each parsed feed and each dimension is materialised once with ``checkpoint()`` (into
-the session's checkpoint folder) because several later loads read it; this keeps
-lineage short and JSON parsing to one pass per export.
+Each parsed feed and each dimension is persisted (memory, spilling to disk) the first
+time it is computed, because several later loads read it; JSON parsing therefore
+happens once per export.  A lost executor only means its blocks are recomputed from
+lineage.  Runs that must survive restarts write their tables instead (see
+:mod:`ledgerloom.plans.warehouse`).
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import feeds, mart, model
-from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.tables import Sources
 
 
@@ -23,11 +25,9 @@ class WarehouseBuild:
         self.spark = spark
         self.sources = Sources(spark, base_dir)
         self.materialize = materialize
-        if materialize:
-            checkpoint_root(spark)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
 
     # parsed feeds
     @cached_property

@@ -7,16 +7,12 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent))
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from ledgerloom.session import build_session  # noqa: E402
+from ledgerloom.session import build_session
 
 
 def data_root() -> str:
