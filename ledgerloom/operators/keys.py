@@ -40,6 +40,7 @@ def assign_surrogate_keys(
     start: int = 0,
     id_col: str = "id",
     bucket_col: str | None = None,
+    bounds: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order_cols`` order.
 
@@ -47,13 +48,17 @@ def assign_surrogate_keys(
     cut into equal-width ranges of ``bucket_col`` (numeric, unique per row; the first
     order column by default), each range is numbered in parallel, and a small table of
     range sizes gives every range its offset.  Ids depend only on the data, never on
-    partitioning.
+    partitioning.  ``bounds`` (lowest and highest ``bucket_col`` value and an upper
+    bound on the row count), when the caller already knows them, saves one pass.
     """
     bucket_col = bucket_col or order_cols[0]
-    stats = df.agg(F.min(bucket_col).alias("lo"), F.max(bucket_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
-        return df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    if bounds is None:
+        stats = df.agg(F.min(bucket_col).alias("lo"), F.max(bucket_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        if not stats["n"]:
+            return df.withColumn(id_col, F.lit(None).cast("bigint")).limit(0)
+        lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    else:
+        lo, hi, n = (int(b) for b in bounds)
     buckets = max(1, min(MAX_ID_BUCKETS, math.ceil(n / ROWS_PER_ID_BUCKET)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucketed = df.withColumn("_id_bucket", F.floor((F.col(bucket_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))

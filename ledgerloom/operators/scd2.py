@@ -40,6 +40,9 @@ def scd2_merge(
     valid_to: str = "valid_to",
     id_col: str | None = None,
     id_from_order=None,
+    id_start: int | None = None,
+    id_bounds: tuple[int, int, int] | None = None,
+    cache: list | None = None,
 ) -> Scd2Result:
     """Apply ordered changes to type-2 history.
 
@@ -57,7 +60,9 @@ def scd2_merge(
     change that opened them (a function of the order struct) when that is unique.
 
     All window functions share one partitioning by ``key``; only the versions of keys
-    that occur in ``changes`` are shuffled with them.
+    that occur in ``changes`` are shuffled with them.  When ``cache`` is a list, the
+    ordered frame both outputs derive from is persisted and appended to it, for the
+    caller to release after writing.
     """
     carried = list(carried)
     attrs = tracked + carried
@@ -102,6 +107,9 @@ def scd2_merge(
     staged = staged.withColumn(
         "_late", ~F.col("_is_state") & F.col("_prev_max").isNotNull() & (F.col("_ts") < F.col("_prev_max"))
     )
+    if cache is not None:
+        staged = staged.persist()
+        cache.append(staged)
     late = staged.where("_late").select("_row.*")
 
     applied = staged.where(~F.col("_late"))
@@ -133,8 +141,9 @@ def scd2_merge(
         known = fresh_versions.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col)
         unnumbered = fresh_versions.where(F.col("_id").isNull()).drop("_id")
         numbered = assign_surrogate_keys(
-            unnumbered, ["_bucket", "_open_ord"], start=max_id(current, id_col) if current is not None else 0,
-            id_col=id_col, bucket_col="_bucket",
+            unnumbered, ["_bucket", "_open_ord"],
+            start=id_start if id_start is not None else (max_id(current, id_col) if current is not None else 0),
+            id_col=id_col, bucket_col="_bucket", bounds=id_bounds,
         )
         fresh_versions = known.unionByName(numbered.select(*known.columns))
     else:

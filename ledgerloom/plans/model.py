@@ -34,6 +34,15 @@ class LoadResult:
     """Rejected candidates with a ``reason`` column."""
 
 
+def _fork(df: DataFrame, cache: list | None) -> DataFrame:
+    """Persist a frame that several outputs derive from, when the caller collects them."""
+    if cache is None:
+        return df
+    df = df.persist()
+    cache.append(df)
+    return df
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -69,7 +78,7 @@ def load_dm_users(current: DataFrame | None, users: DataFrame) -> LoadResult:
 
 
 # ---------------------------------------------------------------- restaurants
-def load_dm_restaurants(current: DataFrame | None, restaurants: DataFrame) -> LoadResult:
+def load_dm_restaurants(current: DataFrame | None, restaurants: DataFrame, cache: list | None = None) -> LoadResult:
     """Type-2 history of the restaurant name (see :func:`scd2_merge`).
 
     ``restaurants`` are rows of :func:`ledgerloom.plans.feeds.restaurant_fields`.
@@ -95,6 +104,7 @@ def load_dm_restaurants(current: DataFrame | None, restaurants: DataFrame) -> Lo
         valid_to="active_to",
         id_col="id",
         id_from_order=lambda order: order["seq"],
+        cache=cache,
     )
     late = merged.late.select(
         "seq", F.col("restaurant_id").alias("object_id"), "update_ts", F.lit(True).alias("is_valid"),
@@ -121,7 +131,14 @@ def load_dm_timestamps(current: DataFrame | None, orders: DataFrame) -> LoadResu
 
 
 # ---------------------------------------------------------------- products
-def load_dm_products(current: DataFrame | None, items: DataFrame, restaurants: DataFrame) -> LoadResult:
+def load_dm_products(
+    current: DataFrame | None,
+    items: DataFrame,
+    restaurants: DataFrame,
+    id_start: int | None = None,
+    id_bounds: tuple[int, int, int] | None = None,
+    cache: list | None = None,
+) -> LoadResult:
     """Type-2 history of menu products' name and price.
 
     ``items`` are rows of :func:`ledgerloom.plans.feeds.menu_items`; ``restaurants``
@@ -131,10 +148,10 @@ def load_dm_products(current: DataFrame | None, items: DataFrame, restaurants: D
     """
     priced = items.where("price_ok")
     bad_price = items.where(~F.col("price_ok")).withColumn("reason", F.lit("price"))
-    linked = lookup_as_of(
+    linked = _fork(lookup_as_of(
         priced, restaurants, "object_id", "update_ts", "restaurant_id", "active_from", "active_to",
         {"id": "_restaurant_sk"},
-    )
+    ), cache)
     no_restaurant = linked.where(F.col("_restaurant_sk").isNull()).drop("_restaurant_sk").withColumn(
         "reason", F.lit("restaurant")
     )
@@ -161,6 +178,9 @@ def load_dm_products(current: DataFrame | None, items: DataFrame, restaurants: D
         valid_from="active_from",
         valid_to="active_to",
         id_col="id",
+        id_start=id_start,
+        id_bounds=id_bounds,
+        cache=cache,
     )
     late = merged.late.select(
         "seq", F.col("restaurant_key").alias("object_id"), "update_ts", "position", "product_id",
@@ -197,6 +217,7 @@ def load_dm_orders(
     restaurants: DataFrame,
     users: DataFrame,
     timestamps: DataFrame,
+    cache: list | None = None,
 ) -> LoadResult:
     """Insert-only order dimension with its restaurant, user and time surrogates.
 
@@ -214,7 +235,7 @@ def load_dm_orders(
         ("user", F.col("_user_sk").isNull()),
         ("timestamp", F.col("_timestamp_sk").isNull()),
     ])
-    resolved = resolved.withColumn("reason", reason)
+    resolved = _fork(resolved.withColumn("reason", reason), cache)
     rejects = resolved.where(F.col("reason").isNotNull()).select(*ORDER_CANDIDATE_COLUMNS, "reason")
     accepted = resolved.where(F.col("reason").isNull()).select(
         F.col("object_id").alias("order_key"),
@@ -251,6 +272,7 @@ def load_fct_product_sales(
     lines: DataFrame,
     orders: DataFrame,
     products: DataFrame,
+    cache: list | None = None,
 ) -> FactResult:
     """Insert-only sales facts, one per (order, product), from bonus transactions.
 
@@ -263,7 +285,7 @@ def load_fct_product_sales(
     """
     order_sk = orders.select(F.col("order_key").alias("_ok"), F.col("id").alias("_order_sk"))
     events = transactions.select("id", "is_valid", "order_key")
-    checked = events.join(order_sk, F.col("order_key") == F.col("_ok"), "left")
+    checked = _fork(events.join(order_sk, F.col("order_key") == F.col("_ok"), "left"), cache)
     event_reason = first_failure([("malformed", ~F.col("is_valid")), ("order", F.col("_order_sk").isNull())])
     event_rejects = checked.withColumn("reason", event_reason).where(F.col("reason").isNotNull()).select(
         F.col("id").alias("event_id"),
@@ -279,7 +301,7 @@ def load_fct_product_sales(
     )
     null_measure = F.greatest(*[F.col(c).isNull() for c in ("quantity", "price", "product_cost", "bonus_payment", "bonus_grant")])
     line_reason = first_failure([("product", F.col("_product_sk").isNull()), ("null_measure", null_measure)])
-    resolved = resolved.withColumn("reason", line_reason)
+    resolved = _fork(resolved.withColumn("reason", line_reason), cache)
     line_rejects = resolved.where(F.col("reason").isNotNull()).select(*SALES_REJECT_COLUMNS)
     accepted = resolved.where(F.col("reason").isNull()).select(
         F.col("_product_sk").alias("product_id"),

@@ -15,7 +15,7 @@ format.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ CURSOR_SCHEMA = T.StructType(
         T.StructField("last_seq", T.LongType()),
         T.StructField("source_commit", T.LongType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("next_id", T.LongType()),
     ]
 )
 
@@ -46,12 +47,12 @@ class Cursor:
     last_seq: int | None = None
     source_commit: int = 0
     rows: int = 0
-    extra: dict = field(default_factory=dict)
+    next_id: int | None = None
 
     def as_row(self) -> tuple:
         return (
             self.workflow_key, self.commit, self.last_id, self.last_ts, self.last_key, self.last_seq,
-            self.source_commit, self.rows,
+            self.source_commit, self.rows, self.next_id,
         )
 
 

@@ -139,9 +139,16 @@ class Warehouse:
         df = self.spark.read.parquet(self.store.path(name))
         return df.select(*mart.MART_COLUMNS)
 
-    def _commit(self, workflow: str, cursor: Cursor, writes: dict[str, DataFrame]) -> None:
-        for name, df in writes.items():
-            self.store.write(name, df, cursor.commit)
+    def _commit(
+        self, workflow: str, cursor: Cursor, writes: dict[str, DataFrame], cache: list[DataFrame] | None = None
+    ) -> None:
+        """Write the data, then the cursor; release frames persisted for the writes."""
+        try:
+            for name, df in writes.items():
+                self.store.write(name, df, cursor.commit)
+        finally:
+            for df in cache or []:
+                df.unpersist()
         if workflow in self.stop_after_data:
             self.stop_after_data.discard(workflow)
             raise StopRequested(workflow)
@@ -289,8 +296,9 @@ class Warehouse:
         changes, upto = self._changes("dm_restaurants", "stg_restaurants")
         if changes is None or (nxt := self._model_cursor("dm_restaurants", changes, upto)) is None:
             return "empty"
-        result = model.load_dm_restaurants(self.table("dm_restaurants"), feeds.restaurant_fields(changes))
-        self._commit("dm_restaurants", nxt, {"dm_restaurants": result.table, "dm_restaurants_rejects": result.rejects})
+        cache: list[DataFrame] = []
+        result = model.load_dm_restaurants(self.table("dm_restaurants"), feeds.restaurant_fields(changes), cache)
+        self._commit("dm_restaurants", nxt, {"dm_restaurants": result.table, "dm_restaurants_rejects": result.rejects}, cache)
         return "loaded"
 
     def _load_dm_timestamps(self, sources: dict[str, DataFrame]) -> str:
@@ -303,14 +311,29 @@ class Warehouse:
 
     def _load_dm_products(self, sources: dict[str, DataFrame]) -> str:
         changes, upto = self._changes("dm_products", "stg_restaurants")
-        if changes is None or (nxt := self._model_cursor("dm_products", changes, upto)) is None:
+        if changes is None:
             return "empty"
+        cur = self.cursor("dm_products")
         items = feeds.menu_items(changes).persist()
-        try:
-            result = model.load_dm_products(self.table("dm_products"), items, self.table("dm_restaurants"))
-            self._commit("dm_products", nxt, {"dm_products": result.table, "dm_products_rejects": result.rejects})
-        finally:
+        cache: list[DataFrame] = [items]
+        stats = items.agg(
+            F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
+        ).first()
+        if not stats["n"]:
             items.unpersist()
+            return "empty"
+        # New versions are numbered after the id range reserved by earlier commits;
+        # the batch's item count bounds how many ids this commit can use.
+        start = cur.next_id or 0
+        nxt = Cursor(
+            "dm_products", cur.commit + 1, last_id=max(int(stats["hi"]), cur.last_id or INITIAL_ID_CURSOR),
+            source_commit=upto, rows=int(stats["n"]), next_id=start + int(stats["n"]),
+        )
+        result = model.load_dm_products(
+            self.table("dm_products"), items, self.table("dm_restaurants"),
+            id_start=start, id_bounds=(int(stats["lo"]), int(stats["hi"]), int(stats["n"])), cache=cache,
+        )
+        self._commit("dm_products", nxt, {"dm_products": result.table, "dm_products_rejects": result.rejects}, cache)
         return "loaded"
 
     def _load_dm_orders(self, sources: dict[str, DataFrame]) -> str:
@@ -322,11 +345,12 @@ class Warehouse:
             candidates = retry if candidates is None else candidates.unionByName(retry)
         if candidates is None or (nxt := self._model_cursor("dm_orders", candidates, upto)) is None:
             return "empty"
+        cache: list[DataFrame] = []
         result = model.load_dm_orders(
             self.table("dm_orders"), candidates, self.table("dm_restaurants"), self.table("dm_users"),
-            self.table("dm_timestamps"),
+            self.table("dm_timestamps"), cache,
         )
-        self._commit("dm_orders", nxt, {"dm_orders": result.added, "dm_orders_rejects": result.rejects})
+        self._commit("dm_orders", nxt, {"dm_orders": result.added, "dm_orders_rejects": result.rejects}, cache)
         return "loaded"
 
     def _load_fct_product_sales(self, sources: dict[str, DataFrame]) -> str:
@@ -345,9 +369,10 @@ class Warehouse:
             if (nxt := self._model_cursor("fct_product_sales", transactions, upto, id_col="id")) is None:
                 return "empty"
             heads = transactions.select("id", "event_ts", "is_valid", "order_key")
+            cache: list[DataFrame] = []
             result = model.load_fct_product_sales(
                 self.table("fct_product_sales"), heads, feeds.transaction_lines(transactions),
-                self.table("dm_orders"), self.table("dm_products"),
+                self.table("dm_orders"), self.table("dm_products"), cache,
             )
             retry_rows = transactions.select("id", "event_ts", F.lit("bonus_transaction").alias("event_type"), "event_value").join(
                 result.retry.select(F.col("event_id").alias("id")), "id", "left_semi"
@@ -356,7 +381,7 @@ class Warehouse:
                 "fct_product_sales": result.added,
                 "fct_product_sales_rejects": result.rejects,
                 "fct_product_sales_retry": retry_rows,
-            })
+            }, cache)
         finally:
             transactions.unpersist()
         return "loaded"
@@ -372,8 +397,6 @@ class Warehouse:
         touched = new_facts.select("order_id").join(
             orders.select(F.col("id").alias("order_id"), F.to_date("ts").alias("settlement_date")), "order_id"
         ).select("settlement_date").distinct()
-        if touched.isEmpty():
-            return "empty"
         report = mart.settlement_report(
             self.table("fct_product_sales"), orders, self.table("dm_restaurants"), self.table("dm_timestamps"),
             rate=self.fee_rate, dates=touched,
