@@ -288,16 +288,20 @@ class Warehouse:
         changes, upto = self._changes("dm_users", "stg_users")
         if changes is None or (nxt := self._model_cursor("dm_users", changes, upto)) is None:
             return "empty"
-        result = model.load_dm_users(self.table("dm_users"), feeds.user_fields(changes))
-        self._commit("dm_users", nxt, {"dm_users": result.added, "dm_users_rejects": result.rejects})
+        # Parsed once and persisted: a filter on a parsed field would otherwise be
+        # inlined below the projection and parse every payload a second time.
+        users = feeds.user_fields(changes).persist()
+        result = model.load_dm_users(self.table("dm_users"), users)
+        self._commit("dm_users", nxt, {"dm_users": result.added, "dm_users_rejects": result.rejects}, [users])
         return "loaded"
 
     def _load_dm_restaurants(self, sources: dict[str, DataFrame]) -> str:
         changes, upto = self._changes("dm_restaurants", "stg_restaurants")
         if changes is None or (nxt := self._model_cursor("dm_restaurants", changes, upto)) is None:
             return "empty"
-        cache: list[DataFrame] = []
-        result = model.load_dm_restaurants(self.table("dm_restaurants"), feeds.restaurant_fields(changes), cache)
+        restaurants = feeds.restaurant_fields(changes).persist()
+        cache: list[DataFrame] = [restaurants]
+        result = model.load_dm_restaurants(self.table("dm_restaurants"), restaurants, cache)
         self._commit("dm_restaurants", nxt, {"dm_restaurants": result.table, "dm_restaurants_rejects": result.rejects}, cache)
         return "loaded"
 
@@ -305,8 +309,9 @@ class Warehouse:
         changes, upto = self._changes("dm_timestamps", "stg_orders")
         if changes is None or (nxt := self._model_cursor("dm_timestamps", changes, upto)) is None:
             return "empty"
-        result = model.load_dm_timestamps(self.table("dm_timestamps"), feeds.order_fields(changes))
-        self._commit("dm_timestamps", nxt, {"dm_timestamps": result.added, "dm_timestamps_rejects": result.rejects})
+        orders = feeds.order_fields(changes).persist()
+        result = model.load_dm_timestamps(self.table("dm_timestamps"), orders)
+        self._commit("dm_timestamps", nxt, {"dm_timestamps": result.added, "dm_timestamps_rejects": result.rejects}, [orders])
         return "loaded"
 
     def _load_dm_products(self, sources: dict[str, DataFrame]) -> str:
@@ -338,14 +343,17 @@ class Warehouse:
 
     def _load_dm_orders(self, sources: dict[str, DataFrame]) -> str:
         changes, upto = self._changes("dm_orders", "stg_orders")
-        candidates = None if changes is None else model.order_candidates(feeds.order_fields(changes))
+        parsed = None if changes is None else feeds.order_fields(changes).persist()
+        candidates = None if parsed is None else model.order_candidates(parsed)
         retry = self.table("dm_orders_rejects")
         if retry is not None:
             retry = retry.select(*model.ORDER_CANDIDATE_COLUMNS)
             candidates = retry if candidates is None else candidates.unionByName(retry)
         if candidates is None or (nxt := self._model_cursor("dm_orders", candidates, upto)) is None:
+            if parsed is not None:
+                parsed.unpersist()
             return "empty"
-        cache: list[DataFrame] = []
+        cache: list[DataFrame] = [] if parsed is None else [parsed]
         result = model.load_dm_orders(
             self.table("dm_orders"), candidates, self.table("dm_restaurants"), self.table("dm_users"),
             self.table("dm_timestamps"), cache,
