@@ -43,6 +43,24 @@ def insert_if_absent(
     return new_keys(first, target, keys)
 
 
+def latest_documents(
+    changes: DataFrame, only_newer: bool = True, key: str = "object_id", value: str = "object_value"
+) -> DataFrame:
+    """Per document, its winning change and the id of its first landing.
+
+    The winner has the greatest ``(update_ts, seq)`` (or ``seq``); the id is the
+    smallest ``seq``.  Over an append-only log of landed changes this equals applying
+    :func:`land_documents` batch by batch in arrival order, so landing can simply
+    append and the envelope is merged when read (one partially aggregated group-by).
+    """
+    order = [F.col("update_ts"), F.col("seq")] if only_newer else [F.col("seq")]
+    picked = changes.groupBy(key).agg(
+        F.max_by(F.struct(value, "update_ts", "seq"), F.struct(*order)).alias("_row"),
+        F.min("seq").alias("id"),
+    )
+    return picked.select("id", key, f"_row.{value}", "_row.update_ts", "_row.seq")
+
+
 def replace_snapshot(source: DataFrame, columns: list[str]) -> DataFrame:
     """The next state of a table that is emptied and reloaded from its source."""
     return source.select(*columns)
@@ -60,15 +78,14 @@ def land_documents(
     Without ``only_newer`` the row with the greatest ``seq`` wins even if it is older
     (plain arrival order).  With it, a row replaces the landed one only when its
     ``(update_ts, seq)`` is greater, so late versions never overwrite newer ones.
-    The landed ``id`` is given on first insert (the ``seq`` of the row that first
-    landed the document, unique and stable) and kept on every overwrite.
+    The landed ``id`` is given on first insert (the smallest ``seq`` of the document
+    in that batch: unique and stable) and kept on every overwrite.
 
     Returns ``id, object_id, object_value, update_ts, seq``.
     """
-    order = ["update_ts", "seq"] if only_newer else ["seq"]
-    winner = first_per_key(batch.select("seq", key, "update_ts", "object_value"), [key], order, last=True)
+    winner = latest_documents(batch, only_newer, key).withColumnRenamed("id", "_first_seq")
     if target is None:
-        return winner.withColumn("id", F.col("seq")).select("id", key, "object_value", "update_ts", "seq")
+        return winner.select(F.col("_first_seq").alias("id"), key, "object_value", "update_ts", "seq")
     t = target.select(
         F.col("id").alias("t_id"),
         F.col(key),
@@ -85,9 +102,10 @@ def land_documents(
         batch_wins = F.col("seq").isNotNull()
     merged = merged.select(
         "t_id",
+        "_first_seq",
         key,
         F.when(batch_wins, F.col("object_value")).otherwise(F.col("t_value")).alias("object_value"),
         F.when(batch_wins, F.col("update_ts")).otherwise(F.col("t_ts")).alias("update_ts"),
         F.when(batch_wins, F.col("seq")).otherwise(F.col("t_seq")).alias("seq"),
     )
-    return merged.select(F.coalesce(F.col("t_id"), F.col("seq")).alias("id"), key, "object_value", "update_ts", "seq")
+    return merged.select(F.coalesce(F.col("t_id"), F.col("_first_seq")).alias("id"), key, "object_value", "update_ts", "seq")

@@ -48,19 +48,21 @@ CURSOR_WORKFLOWS = [
 ]
 
 # table -> (owning workflow, kind); "snapshot" tables are rewritten per commit,
-# "append" tables get one delta per commit, "dated" is the mart partitioned by date.
+# "append" tables get one delta per commit, "view" tables (landed envelopes) are
+# merged on read from their append-only change log, "dated" is the mart
+# partitioned by date.
 TABLES = {
     "stg_ranks": ("stg_ranks", "snapshot"),
     "stg_ranks_rejects": ("stg_ranks", "append"),
     "stg_bonus_users": ("stg_bonus_users", "snapshot"),
     "stg_outbox_events": ("stg_outbox_events", "append"),
-    "stg_users": ("stg_users", "snapshot"),
+    "stg_users": ("stg_users", "view"),
     "stg_users_changes": ("stg_users", "append"),
     "stg_users_quarantine": ("stg_users", "append"),
-    "stg_restaurants": ("stg_restaurants", "snapshot"),
+    "stg_restaurants": ("stg_restaurants", "view"),
     "stg_restaurants_changes": ("stg_restaurants", "append"),
     "stg_restaurants_quarantine": ("stg_restaurants", "append"),
-    "stg_orders": ("stg_orders", "snapshot"),
+    "stg_orders": ("stg_orders", "view"),
     "stg_orders_changes": ("stg_orders", "append"),
     "stg_orders_quarantine": ("stg_orders", "append"),
     "dm_users": ("dm_users", "append"),
@@ -134,6 +136,9 @@ class Warehouse:
         if kind == "append":
             df = self.store.appended(name, commit)
             return None if df is None else df.drop("batch")
+        if kind == "view":
+            changes = self.store.appended(f"{name}_changes", commit)
+            return None if changes is None else staging.envelope_from_changes(changes)
         if commit <= 0:
             return None
         df = self.spark.read.parquet(self.store.path(name))
@@ -234,7 +239,9 @@ class Warehouse:
             batch = exports
         else:
             batch = exports.where(after_composite_cursor(last_ts, last_key) | (F.col("seq") > F.lit(last_seq)))
-        checked = staging.check_documents(batch).persist()
+        # Landing appends the batch's valid documents to the change log (the envelope
+        # is merged on read) and its malformed ones to the quarantine: O(batch).
+        checked = feeds.documents(batch).select("seq", "object_id", "update_ts", "doc", "is_valid").persist()
         try:
             stats = checked.agg(
                 F.count(F.lit(1)).alias("n"),
@@ -246,15 +253,15 @@ class Warehouse:
             pair = stats["pair"]
             if (pair["update_ts"], pair["object_id"]) < (last_ts, last_key):
                 pair = {"update_ts": last_ts, "object_id": last_key}
-            result = staging.land_checked_documents(self.table(workflow), checked, only_newer=True)
             nxt = Cursor(
                 workflow, cur.commit + 1, last_ts=pair["update_ts"], last_key=pair["object_id"],
                 last_seq=max(int(stats["seq"]), last_seq), rows=int(stats["n"]),
             )
             self._commit(workflow, nxt, {
-                workflow: result.table,
-                f"{workflow}_changes": result.changes.select("seq", "object_id", "update_ts", "doc"),
-                f"{workflow}_quarantine": result.quarantine,
+                f"{workflow}_changes": checked.where("is_valid").select("seq", "object_id", "update_ts", "doc"),
+                f"{workflow}_quarantine": checked.where(~F.col("is_valid")).select(
+                    "seq", "object_id", "update_ts", F.col("doc").alias("raw")
+                ),
             })
         finally:
             checked.unpersist()

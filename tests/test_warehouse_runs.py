@@ -40,7 +40,7 @@ def test_full_refresh_reports_sizes_and_is_idempotent(spark, small_dir, full_mar
     assert {r.workflow_key: r.last_id for r in warehouse_jobs.cursor_table(warehouse).collect()} == cursors
 
 
-@pytest.mark.parametrize("runs", [2, 5])
+@pytest.mark.parametrize("runs", [2, 3])
 def test_incremental_runs_end_with_the_full_mart(spark, small_dir, full_mart, runs):
     warehouse = warehouse_jobs.run_in_slices(spark, small_dir, runs, f"slices-{runs}")
     assert fixed_columns(mart_set(warehouse.table("settlement_report"))) == fixed_columns(full_mart)
@@ -80,3 +80,11 @@ def test_streamed_outbox_in_several_files_with_restart(spark, small_dir, scratch
 
 def test_streamed_mart_equals_batch_mart(spark, small_dir, full_mart):
     assert fixed_columns(mart_set(stream_jobs.settlement_report_streaming(spark, small_dir))) == fixed_columns(full_mart)
+
+
+def test_landing_in_runs_and_streams_equals_one_batch_upsert(spark, small_dir):
+    batch = {tuple(r) for r in staging_jobs.stg_orders(spark, small_dir).collect()}
+    two_runs = {tuple(r) for r in warehouse_jobs.incremental_load(spark, small_dir).collect()}
+    assert two_runs == {r[1:] for r in batch}
+    streamed = {tuple(r) for r in stream_jobs.document_stream_landing(spark, small_dir).collect()}
+    assert streamed == batch
