@@ -126,3 +126,38 @@ def unbilled_orders(orders: DataFrame, facts: DataFrame) -> DataFrame:
     closed = orders.where(F.col("order_status") == BILLED_STATUS)
     missing = closed.join(facts.select("order_key"), "order_key", "left_anti")
     return missing.select("order_key", "restaurant_key", "ts", F.to_date("ts").alias("settlement_date"))
+
+
+def order_status_summary(orders: DataFrame, order_rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per restaurant and order day: closed, cancelled, never-final and unbilled orders.
+
+    ``orders`` is the order dimension, ``order_rows`` the parsed order documents (see
+    :func:`ledgerloom.plans.feeds.order_fields`), ``facts`` the sales facts.  Orders
+    that never reached a final status are dated by their latest valid version.  The
+    report reconciles the mart: ``closed - unbilled`` orders are what it counts.
+    """
+    billed = facts.select("order_key").distinct().withColumn("_billed", F.lit(True))
+    final = orders.join(billed, "order_key", "left").select(
+        "restaurant_key",
+        F.to_date("ts").alias("order_date"),
+        (F.col("order_status") == BILLED_STATUS).cast("int").alias("closed"),
+        (F.col("order_status") != BILLED_STATUS).cast("int").alias("cancelled"),
+        F.lit(0).alias("never_final"),
+        ((F.col("order_status") == BILLED_STATUS) & F.col("_billed").isNull()).cast("int").alias("unbilled"),
+    )
+    valid = order_rows.where("is_valid")
+    finals = valid.where("is_final").select(F.col("object_id").alias("_k")).distinct()
+    latest = valid.groupBy("object_id").agg(
+        F.max_by(F.struct("restaurant_key", "ts"), F.struct("update_ts", "seq")).alias("_v")
+    )
+    open_orders = latest.join(finals, F.col("object_id") == F.col("_k"), "left_anti").select(
+        F.col("_v.restaurant_key").alias("restaurant_key"),
+        F.to_date("_v.ts").alias("order_date"),
+        F.lit(0).alias("closed"),
+        F.lit(0).alias("cancelled"),
+        F.lit(1).alias("never_final"),
+        F.lit(0).alias("unbilled"),
+    )
+    return final.unionByName(open_orders).groupBy("restaurant_key", "order_date").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("closed", "cancelled", "never_final", "unbilled")]
+    )

@@ -162,3 +162,9 @@ def lookup_as_of_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolved.select(
         F.col("object_id").alias("order_key"), "restaurant_key", "ts", "restaurant_name", "active_from"
     )
+
+
+def order_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per restaurant and day: closed, cancelled, never-final and unbilled orders."""
+    build = WarehouseBuild(spark, base_dir)
+    return mart.order_status_summary(build.dm_orders, build.orders, build.fct_product_sales)

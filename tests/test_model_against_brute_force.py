@@ -103,3 +103,12 @@ def test_settlement_totals_agree_with_report(built):
     totals = {(r.restaurant_key, r.date): r.orders_count for r in mart.settlement_totals(build.snowflake()).collect()}
     report = {(r.restaurant_id, r.settlement_date): r.orders_count for r in build.settlement_report().collect()}
     assert totals == report
+
+
+def test_order_status_summary_reconciles_with_the_mart(built):
+    build, model = built
+    summary = mart.order_status_summary(build.dm_orders, build.orders, build.fct_product_sales).collect()
+    closed_billed = {(r.restaurant_key, r.order_date): r.closed - r.unbilled for r in summary if r.closed - r.unbilled}
+    report = {(r.restaurant_id, r.settlement_date): r.orders_count for r in build.settlement_report().collect()}
+    assert closed_billed == report
+    assert sum(r.closed + r.cancelled for r in summary) == len(model.dm_orders)
