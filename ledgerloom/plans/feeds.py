@@ -31,7 +31,8 @@ def spread(df: DataFrame) -> DataFrame:
     JSON parsing is the costliest step per row.  A scan of a few large files can
     yield fewer partitions than the session has cores; only then are rows dealt out
     round-robin first.  Scans of a large table already have enough partitions and
-    are left alone.
+    are left alone.  (Columns cannot be pruned below such a repartition, so a small
+    local scan may read a column the caller later drops.)
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -30,11 +30,15 @@ def test_cursor_predicates_reach_the_parquet_scan(spark, small_dir):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_unused_columns_are_not_read(spark, small_dir):
-    plan = plan_text(feed_jobs.extract_nested(spark, small_dir))
-    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+def _scan_columns(df) -> list[str]:
+    scan = next(line for line in plan_text(df).splitlines() if "FileScan parquet" in line)
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
-    assert sorted(c.split("#")[0] for c in columns.split(",")) == ["doc", "object_id", "seq"]
+    return sorted(c.split("#")[0] for c in columns.split(","))
+
+
+def test_unused_columns_are_not_read(spark, small_dir):
+    assert _scan_columns(staging_jobs.stg_bonus_users(spark, small_dir)) == ["order_user_id"]
+    assert _scan_columns(feed_jobs.new_keys(spark, small_dir)) == ["object_id", "update_ts"]
 
 
 def test_first_row_per_key_is_an_aggregate_not_a_window(spark, small_dir):

@@ -88,3 +88,17 @@ def test_landing_in_runs_and_streams_equals_one_batch_upsert(spark, small_dir):
     assert two_runs == {r[1:] for r in batch}
     streamed = {tuple(r) for r in stream_jobs.document_stream_landing(spark, small_dir).collect()}
     assert streamed == batch
+
+
+def test_every_candidate_row_is_accounted_for(spark, small_dir):
+    counts = {}
+    for r in warehouse_jobs.load_accounting(spark, small_dir).collect():
+        counts.setdefault(r.load, {})[r.outcome] = r.rows
+    balanced = ["stg_ranks", "stg_outbox_events", "stg_users", "stg_restaurants", "stg_orders", "dm_users",
+                "dm_timestamps", "dm_orders", "fct_product_sales"]
+    for load in balanced:
+        outcomes = counts[load]
+        assert sum(v for k, v in outcomes.items() if k != "candidates") == outcomes["candidates"], (load, outcomes)
+    for load in ("dm_restaurants", "dm_products"):
+        outcomes = counts[load]
+        assert outcomes["loaded"] + outcomes["rejected"] <= outcomes["candidates"]
