@@ -21,7 +21,7 @@ from ledgerloom.functions.timestamps import calendar_parts
 from ledgerloom.operators.keys import first_per_key
 from ledgerloom.operators.lookups import first_failure, latest_versions, lookup_as_of, lookup_surrogate
 from ledgerloom.operators.merge import insert_if_absent
-from ledgerloom.operators.scd2 import current_versions, scd2_merge
+from ledgerloom.operators.scd2 import SEGMENT_ROWS, current_versions, scd2_merge
 
 
 @dataclass
@@ -78,7 +78,13 @@ def load_dm_users(current: DataFrame | None, users: DataFrame) -> LoadResult:
 
 
 # ---------------------------------------------------------------- restaurants
-def load_dm_restaurants(current: DataFrame | None, restaurants: DataFrame, cache: list | None = None) -> LoadResult:
+def load_dm_restaurants(
+    current: DataFrame | None,
+    restaurants: DataFrame,
+    cache: list | None = None,
+    order_bounds: tuple[int, int, int] | None = None,
+    segment_rows: int | None = SEGMENT_ROWS,
+) -> LoadResult:
     """Type-2 history of the restaurant name (see :func:`scd2_merge`).
 
     ``restaurants`` are rows of :func:`ledgerloom.plans.feeds.restaurant_fields`.
@@ -105,6 +111,8 @@ def load_dm_restaurants(current: DataFrame | None, restaurants: DataFrame, cache
         id_col="id",
         id_from_order=lambda order: order["seq"],
         cache=cache,
+        order_bounds=order_bounds,
+        segment_rows=segment_rows,
     )
     late = merged.late.select(
         "seq", F.col("restaurant_id").alias("object_id"), "update_ts", F.lit(True).alias("is_valid"),
@@ -138,6 +146,7 @@ def load_dm_products(
     id_start: int | None = None,
     id_bounds: tuple[int, int, int] | None = None,
     cache: list | None = None,
+    segment_rows: int | None = SEGMENT_ROWS,
 ) -> LoadResult:
     """Type-2 history of menu products' name and price.
 
@@ -181,6 +190,8 @@ def load_dm_products(
         id_start=id_start,
         id_bounds=id_bounds,
         cache=cache,
+        order_bounds=id_bounds,
+        segment_rows=segment_rows,
     )
     late = merged.late.select(
         "seq", F.col("restaurant_key").alias("object_id"), "update_ts", "position", "product_id",

@@ -116,6 +116,7 @@ class Warehouse:
         self.stream_mode = stream_mode
         self.stop_after_data: set[str] = set()
         self._cursors: dict[str, Cursor] = {}
+        self._bounds: tuple[int, int, int] | None = None
         self.reload_cursors()
 
     # ------------------------------------------------------------ state access
@@ -284,10 +285,12 @@ class Warehouse:
         return (None if df is None else df.drop("batch")), upto
 
     def _model_cursor(self, workflow: str, batch: DataFrame, source_commit: int, id_col: str = "seq") -> Cursor | None:
+        """The cursor after ``batch`` (None when empty); keeps the batch's id bounds."""
         cur = self.cursor(workflow)
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max(id_col).alias("m")).first()
+        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("lo"), F.max(id_col).alias("m")).first()
         if not stats["n"]:
             return None
+        self._bounds = (int(stats["lo"]), int(stats["m"]), int(stats["n"]))
         last = max(int(stats["m"]) if stats["m"] is not None else INITIAL_ID_CURSOR, cur.last_id if cur.commit else INITIAL_ID_CURSOR)
         return Cursor(workflow, cur.commit + 1, last_id=last, source_commit=source_commit, rows=int(stats["n"]))
 
@@ -308,7 +311,7 @@ class Warehouse:
             return "empty"
         restaurants = feeds.restaurant_fields(changes).persist()
         cache: list[DataFrame] = [restaurants]
-        result = model.load_dm_restaurants(self.table("dm_restaurants"), restaurants, cache)
+        result = model.load_dm_restaurants(self.table("dm_restaurants"), restaurants, cache, order_bounds=self._bounds)
         self._commit("dm_restaurants", nxt, {"dm_restaurants": result.table, "dm_restaurants_rejects": result.rejects}, cache)
         return "loaded"
 

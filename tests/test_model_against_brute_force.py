@@ -6,7 +6,7 @@ import pytest
 from reference_model import Model
 
 from ledgerloom.plans.build import WarehouseBuild
-from ledgerloom.plans import mart
+from ledgerloom.plans import mart, model
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
@@ -112,3 +112,20 @@ def test_order_status_summary_reconciles_with_the_mart(built):
     report = {(r.restaurant_id, r.settlement_date): r.orders_count for r in build.settlement_report().collect()}
     assert closed_billed == report
     assert sum(r.closed + r.cancelled for r in summary) == len(model.dm_orders)
+
+
+
+def test_blocked_history_equals_keyed_history(built):
+    build, _ = built
+
+    def history(df):
+        return sorted(tuple(r) for r in df.select(sorted(c for c in df.columns if not c.startswith("_"))).collect())
+
+    keyed = model.load_dm_restaurants(None, build.restaurants, segment_rows=None)
+    blocked = model.load_dm_restaurants(None, build.restaurants, segment_rows=1)
+    assert history(blocked.table) == history(keyed.table)
+    assert history(blocked.rejects) == history(keyed.rejects)
+    keyed = model.load_dm_products(None, build.menu_items, build.dm_restaurants, segment_rows=None)
+    blocked = model.load_dm_products(None, build.menu_items, build.dm_restaurants, segment_rows=1)
+    assert history(blocked.table) == history(keyed.table)
+    assert history(blocked.rejects) == history(keyed.rejects)

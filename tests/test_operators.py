@@ -168,3 +168,24 @@ def test_reward_can_be_negative(spark):
     report = spark.createDataFrame([(Decimal(100), Decimal(90))], "orders_total_sum decimal(29,5), orders_bonus_payment_sum decimal(29,5)")
     row = settlement_amounts(report).first()
     assert row.order_processing_fee == Decimal(25) and row.restaurant_reward_sum == Decimal(-15)
+
+
+def test_scd2_blocks_give_the_same_history_as_one_window(spark):
+    rows = [("k", n, t(h), s) for s, (n, h) in enumerate(
+        [("A", 1), ("B", 2), ("B", 3), ("A", 3), ("C", 1), ("D", 5), ("D", 6), ("E", 4), ("F", 7), ("F", 7), ("G", 7)], 1)]
+    rows += [("j", "X", t(1), 20), ("j", "Y", t(1), 21), ("j", "Y", t(0), 22)]
+    changes = spark.createDataFrame(rows, "k string, name string, ts timestamp_ntz, seq long")
+
+    def run(current, part, segment_rows):
+        return scd2_merge(current, part, ["k"], ["name"], "ts", ["seq"], id_col="id",
+                          id_from_order=lambda o: o["seq"], segment_rows=segment_rows)
+
+    keyed = run(None, changes, None)
+    blocked = run(None, changes, 1)
+    assert _versions(blocked) == _versions(keyed)
+    assert sorted(r.seq for r in blocked.late.collect()) == sorted(r.seq for r in keyed.late.collect())
+    state = run(None, changes.where("seq <= 4"), 1).versions.checkpoint()
+    rest = run(state, changes, 1)
+    assert sorted((r.k, r.name, r.valid_from, r.valid_to, r.id) for r in rest.versions.collect()) == sorted(
+        (r.k, r.name, r.valid_from, r.valid_to, r.id) for r in keyed.versions.collect()
+    )
