@@ -11,6 +11,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_queries() -> dict[str, str]:
-    """``{job name: SQL text}`` for every job that has a reference statement."""
+def result_statements() -> dict[str, str]:
+    """``{job name: SQL text}`` for every job that has a result statement."""
     return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}

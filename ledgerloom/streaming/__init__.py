@@ -1 +1 @@
-"""Structured Streaming drivers for the warehouse loads (``foreachBatch``)."""
+"""Structured Streaming runners for the warehouse loads (``foreachBatch``)."""

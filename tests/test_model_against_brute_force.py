@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from reference_model import Model
+from row_model import Model
 
 from ledgerloom.plans.build import WarehouseBuild
 from ledgerloom.plans import mart, model

@@ -7,7 +7,7 @@ import json
 from decimal import Decimal
 
 import pytest
-from reference_model import as_object, money, oid, rows
+from row_model import as_object, money, oid, rows
 
 from ledgerloom.plans import staging_jobs
 
