@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import feeds, mart, model
 from ledgerloom.sources.tables import Sources
@@ -25,9 +26,20 @@ class WarehouseBuild:
         self.spark = spark
         self.sources = Sources(spark, base_dir)
         self.materialize = materialize
+        self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
+        if not self.materialize:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the persisted feeds and tables once their results have been consumed."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     # parsed feeds
     @cached_property
@@ -48,15 +60,15 @@ class WarehouseBuild:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return feeds.bonus_transactions(self.sources.outbox)
+        return self._keep(feeds.bonus_transactions(self.sources.outbox))
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._keep(feeds.transaction_lines(self.transactions))
+        return feeds.transaction_lines(self.transactions)
 
     @cached_property
     def transaction_heads(self) -> DataFrame:
-        return self._keep(self.transactions.select("id", "event_ts", "is_valid", "order_key"))
+        return self.transactions.select("id", "event_ts", "is_valid", "order_key")
 
     # model
     @cached_property
@@ -85,7 +97,11 @@ class WarehouseBuild:
 
     @cached_property
     def dm_products_load(self) -> model.LoadResult:
-        return model.load_dm_products(None, self.menu_items, self.dm_restaurants)
+        stats = self.menu_items.agg(
+            F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
+        ).first()
+        bounds = (stats["lo"] or 0, stats["hi"] or 0, stats["n"])
+        return model.load_dm_products(None, self.menu_items, self.dm_restaurants, id_start=0, id_bounds=bounds)
 
     @cached_property
     def dm_products(self) -> DataFrame:
