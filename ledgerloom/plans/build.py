@@ -35,6 +35,10 @@ class WarehouseBuild:
         self._persisted.append(df)
         return df
 
+    def _fork_cache(self) -> list[DataFrame] | None:
+        """Where loads put the intermediate frames several of their outputs share."""
+        return self._persisted if self.materialize else None
+
     def release(self) -> None:
         """Drop the persisted feeds and tables once their results have been consumed."""
         for df in self._persisted:
@@ -81,7 +85,7 @@ class WarehouseBuild:
 
     @cached_property
     def dm_restaurants_load(self) -> model.LoadResult:
-        return model.load_dm_restaurants(None, self.restaurants)
+        return model.load_dm_restaurants(None, self.restaurants, cache=self._fork_cache())
 
     @cached_property
     def dm_restaurants(self) -> DataFrame:
@@ -101,7 +105,9 @@ class WarehouseBuild:
             F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
         ).first()
         bounds = (stats["lo"] or 0, stats["hi"] or 0, stats["n"])
-        return model.load_dm_products(None, self.menu_items, self.dm_restaurants, id_start=0, id_bounds=bounds)
+        return model.load_dm_products(
+            None, self.menu_items, self.dm_restaurants, id_start=0, id_bounds=bounds, cache=self._fork_cache()
+        )
 
     @cached_property
     def dm_products(self) -> DataFrame:
@@ -113,7 +119,9 @@ class WarehouseBuild:
 
     @cached_property
     def dm_orders_load(self) -> model.LoadResult:
-        return model.load_dm_orders(None, self.order_candidates, self.dm_restaurants, self.dm_users, self.dm_timestamps)
+        return model.load_dm_orders(
+            None, self.order_candidates, self.dm_restaurants, self.dm_users, self.dm_timestamps, cache=self._fork_cache()
+        )
 
     @cached_property
     def dm_orders(self) -> DataFrame:
@@ -121,7 +129,9 @@ class WarehouseBuild:
 
     @cached_property
     def fct_load(self) -> model.FactResult:
-        return model.load_fct_product_sales(None, self.transaction_heads, self.lines, self.dm_orders, self.dm_products)
+        return model.load_fct_product_sales(
+            None, self.transaction_heads, self.lines, self.dm_orders, self.dm_products, cache=self._fork_cache()
+        )
 
     @cached_property
     def fct_product_sales(self) -> DataFrame:
