@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.merge import insert_if_absent
+from ledgerloom.operators.merge import SMALL_BATCH_ROWS, insert_if_absent
 from ledgerloom.plans import feeds, mart, model, staging
 from ledgerloom.plans.state import Cursor, StateStore
 from ledgerloom.schemas import DEFAULT_FEE_RATE, INITIAL_ID_CURSOR, INITIAL_KEY_CURSOR, INITIAL_TS_CURSOR
@@ -223,7 +223,10 @@ class Warehouse:
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
         if not stats["n"]:
             return "empty"
-        added = insert_if_absent(overlap, batch.select("id", "event_ts", "event_type", "event_value"), ["id"], ["id"])
+        added = insert_if_absent(
+            overlap, batch.select("id", "event_ts", "event_type", "event_value"), ["id"], ["id"],
+            small_batch=int(stats["n"]) <= SMALL_BATCH_ROWS,
+        )
         nxt = Cursor("stg_outbox_events", cur.commit + 1, last_id=max(int(stats["m"]), last), rows=int(stats["n"]))
         self._commit("stg_outbox_events", nxt, {"stg_outbox_events": added})
         return "loaded"
@@ -301,7 +304,7 @@ class Warehouse:
         # Parsed once and persisted: a filter on a parsed field would otherwise be
         # inlined below the projection and parse every payload a second time.
         users = feeds.user_fields(changes).persist()
-        result = model.load_dm_users(self.table("dm_users"), users)
+        result = model.load_dm_users(self.table("dm_users"), users, small_batch=nxt.rows <= SMALL_BATCH_ROWS)
         self._commit("dm_users", nxt, {"dm_users": result.added, "dm_users_rejects": result.rejects}, [users])
         return "loaded"
 
@@ -320,7 +323,7 @@ class Warehouse:
         if changes is None or (nxt := self._model_cursor("dm_timestamps", changes, upto)) is None:
             return "empty"
         orders = feeds.order_fields(changes).persist()
-        result = model.load_dm_timestamps(self.table("dm_timestamps"), orders)
+        result = model.load_dm_timestamps(self.table("dm_timestamps"), orders, small_batch=nxt.rows <= SMALL_BATCH_ROWS)
         self._commit("dm_timestamps", nxt, {"dm_timestamps": result.added, "dm_timestamps_rejects": result.rejects}, [orders])
         return "loaded"
 
@@ -366,7 +369,7 @@ class Warehouse:
         cache: list[DataFrame] = [] if parsed is None else [parsed]
         result = model.load_dm_orders(
             self.table("dm_orders"), candidates, self.table("dm_restaurants"), self.table("dm_users"),
-            self.table("dm_timestamps"), cache,
+            self.table("dm_timestamps"), cache, small_batch=nxt.rows <= SMALL_BATCH_ROWS,
         )
         self._commit("dm_orders", nxt, {"dm_orders": result.added, "dm_orders_rejects": result.rejects}, cache)
         return "loaded"
@@ -388,9 +391,10 @@ class Warehouse:
                 return "empty"
             heads = transactions.select("id", "event_ts", "is_valid", "order_key")
             cache: list[DataFrame] = []
+            lines = feeds.transaction_lines(transactions)
             result = model.load_fct_product_sales(
-                self.table("fct_product_sales"), heads, feeds.transaction_lines(transactions),
-                self.table("dm_orders"), self.table("dm_products"), cache,
+                self.table("fct_product_sales"), heads, lines, self.table("dm_orders"), self.table("dm_products"),
+                cache, small_batch=lines.count() <= SMALL_BATCH_ROWS,
             )
             retry_rows = transactions.select("id", "event_ts", F.lit("bonus_transaction").alias("event_type"), "event_value").join(
                 result.retry.select(F.col("event_id").alias("id")), "id", "left_semi"

@@ -45,3 +45,14 @@ def test_first_row_per_key_is_an_aggregate_not_a_window(spark, small_dir):
     plan = plan_text(staging_jobs.insert_if_absent_job(spark, small_dir))
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
     assert "Window" not in plan
+
+
+def test_small_batches_probe_the_target_without_shuffling_it(spark):
+    from ledgerloom.operators.merge import insert_if_absent
+
+    target = spark.range(0, 100000).selectExpr("id AS k", "id AS seq")
+    batch = spark.createDataFrame([(5, 1), (100001, 2)], "k long, seq long")
+    added = insert_if_absent(target, batch, ["k"], ["seq"], small_batch=True)
+    assert [r.k for r in added.collect()] == [100001]
+    plan = plan_text(added)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
