@@ -17,14 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.bitmaps import bitmap_of, may_contain
 from ledgerloom.llm.storage import materialize
 from ledgerloom.llm.words import ASCII_NOT_ALPHANUMERIC, gram_hashes, hashed_words
 
-#: The bitmap has 2**23 bits (1 MB) whatever the benchmark's size: a larger benchmark lets
-#: more windows through to the join, which decides.
-BITMAP_BITS = 23
-
-
 def fingerprints(words: np.ndarray, length: int, window: int, gram: int) -> np.ndarray:
     """The winnowed hash of every run of ``length`` words.
 
@@ -60,16 +56,17 @@ def _item_windows(window: int, gram: int):
     return run
 
 
-def _document_windows(bitmap: np.ndarray, lengths: list[int], window: int, gram: int):
-    shift = np.uint64(64 - BITMAP_BITS)
+def ordered(parts: list[np.ndarray], order: np.ndarray, kind: type) -> pa.Array:
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *parts])[order].astype(kind))
+
 
+def _document_windows(bitmap: np.ndarray, lengths: list[int], window: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch["text"], ASCII_NOT_ALPHANUMERIC):
                 rows, starts, sizes, hashes = [], [], [], []
                 for length in lengths:
-                    marks = fingerprints(words.hashes, length, window, gram) >> shift
-                    at = np.flatnonzero(bitmap[marks >> np.uint64(6)] >> (marks & np.uint64(63)) & np.uint64(1))
+                    at = np.flatnonzero(may_contain(bitmap, fingerprints(words.hashes, length, window, gram)))
                     row = np.searchsorted(words.splits, at, "right") - 1
                     inside = at + length <= words.splits[row + 1]
                     at, row = at[inside], row[inside]
@@ -78,13 +75,13 @@ def _document_windows(bitmap: np.ndarray, lengths: list[int], window: int, gram:
                     sizes.append(np.full(len(at), length))
                     hashes.append(gram_hashes(words.hashes, length)[at].view(np.int64))
                 n = len(words.splits) - 1
-                row = np.concatenate(rows) if rows else np.zeros(0, np.int64)
+                row = np.concatenate([np.zeros(0, np.int64), *rows])
                 order = np.argsort(row, kind="stable")
-                join = lambda parts, kind: pa.array((np.concatenate(parts) if parts else row)[order].astype(kind))
                 windows = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(row[order], np.arange(n + 1)).astype(np.int32)),
                     pa.StructArray.from_arrays(
-                        [join(starts, np.int32), join(sizes, np.int32), join(hashes, np.int64)], names=["start", "length", "hash"]
+                        [ordered(starts, order, np.int32), ordered(sizes, order, np.int32), ordered(hashes, order, np.int64)],
+                        names=["start", "length", "hash"]
                     ),
                 )
                 yield pa.RecordBatch.from_arrays(
@@ -95,21 +92,6 @@ def _document_windows(bitmap: np.ndarray, lengths: list[int], window: int, gram:
     return run
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """Which fingerprints occur, by their top bits; at most 2**17 rows reach the driver."""
-    mark = F.shiftrightunsigned("mark", 64 - BITMAP_BITS)
-    words = (
-        windows.select(mark.alias("mark"))
-        .groupBy(F.shiftright("mark", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits"))
-        .collect()
-    )
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    for word, bits in words:
-        bitmap[word] = bits
-    return bitmap.view(np.uint64)
-
-
 def find_contamination(
     docs: DataFrame,
     items: DataFrame,
@@ -140,7 +122,7 @@ def find_contamination(
     found = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .mapInArrow(
-            _document_windows(_bitmap(windows), lengths, window, gram),
+            _document_windows(bitmap_of(windows, F.col("mark")), lengths, window, gram),
             f"id {docs.schema[id_col].dataType.simpleString()}, n_words long, "
             "windows array<struct<start:int,length:int,hash:long>>",
         )

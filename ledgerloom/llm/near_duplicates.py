@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.bitmaps import bitmap_of, may_contain
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.storage import materialize
 from ledgerloom.llm.words import ASCII_SPACE, gram_hashes, hashed_words, mix
@@ -119,9 +120,12 @@ def _similar_bits(similarity: float):
     return run
 
 
-def _full_sets(shingle_words: int):
+def _full_sets(shingle_words: int, wanted: np.ndarray):
+    """Shingle sets of the documents whose id may be in the bitmap ``wanted``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_contain(wanted, batch["key"].to_numpy().view(np.uint64))))
             sets = [s.view(np.int64) for s in shingle_sets(batch["text"], shingle_words)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
@@ -193,8 +197,12 @@ def near_duplicates(
         "pairs",
     )
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = bitmap_of(involved, F.xxhash64("id"))
     sets = materialize(
-        texts.join(involved, "id", "left_semi").mapInArrow(_full_sets(shingle_words), "id long, shingles array<long>"), "sets"
+        texts.where("id is not null")
+        .withColumn("key", F.xxhash64("id"))
+        .mapInArrow(_full_sets(shingle_words, wanted), "id long, shingles array<long>"),
+        "sets",
     )
     # A document's likeliest partner first: most groups are whole after that, and only
     # pairs that still lie in different groups need their sets compared.

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import decontamination, toxicity, top_k_search
+from ledgerloom.llm import (
+    boilerplate_lines,
+    decontamination,
+    html_text,
+    mixing,
+    repeated_passages,
+    token_shards,
+    top_k_search,
+    toxicity,
+    warc,
+)
 from ledgerloom.llm import near_duplicates as near
 from ledgerloom.sources.tables import read_source
 
@@ -46,3 +58,35 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
         (F.col("score") >= toxicity.threshold_of(model)).alias("rejected"),
     )
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    mix = mixing.mix_sources(read_source(spark, base_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to a web archive and list the records read back from it."""
+    return warc.archived_pages(read_source(spark, base_dir, "pages")).drop("url")
+
+
+def token_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token ids in training order; the vocabulary lies in TOKENIZER_DIR."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return token_shards.write_token_shards(read_source(spark, base_dir, "documents"), path)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(read_source(spark, base_dir, "pages"))
+
+
+def passages_cut(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document already has."""
+    return repeated_passages.cut_repeated_passages(read_source(spark, base_dir, "documents"))
+
+
+def boilerplate_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the lines that many sources share."""
+    return boilerplate_lines.remove_boilerplate(read_source(spark, base_dir, "documents"))

@@ -79,6 +79,14 @@ def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tup
         row = end
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash each span ``values[start:end]`` of 64-bit values; equal spans get equal hashes."""
+    n = len(values)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * _power_table(BASE, n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(BASE_INVERSE, n + 1)[starts])
+
+
 def hashed_words(texts: pa.Array, separators: frozenset[int]) -> Iterator[Words]:
     """Hashes of all words of a string column, a run of rows at a time."""
     in_word, values = _byte_tables(separators)
@@ -91,10 +99,7 @@ def hashed_words(texts: pa.Array, separators: frozenset[int]) -> Iterator[Words]
         before[edges[edges < n]] = True
         after[edges[edges > 0] - 1] = True
         starts, ends = np.flatnonzero(here & before), np.flatnonzero(here & after) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values[data] * _power_table(BASE, n), out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _power_table(BASE_INVERSE, n + 1)[starts])
-        yield Words(first_row, np.searchsorted(starts, offsets), hashes)
+        yield Words(first_row, np.searchsorted(starts, offsets), span_hashes(values[data], starts, ends))
 
 
 def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
