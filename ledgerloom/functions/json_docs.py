@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from ledgerloom.schemas import MONEY
 
 _JSON_BLANKS = " \t\r\n"
+_END_MARK = "~end~"
 
 
 def parse_payload(text: Column) -> Column:
     """The payload as a variant, or NULL when it is not a single JSON object.
 
-    ``try_parse_json`` alone accepts a prefix followed by junk and accepts scalars and
-    arrays, so the text must also begin with ``{`` and end with ``}``.
+    ``try_parse_json`` alone stops after the first value and ignores the rest.  So the text
+    is parsed as the first element of an array that a marker ends: anything after the
+    object moves the marker or hides it.
     """
-    stripped = F.btrim(text, F.lit(_JSON_BLANKS))
-    is_object_text = stripped.startswith("{") & stripped.endswith("}")
-    return F.when(is_object_text, F.try_parse_json(text))
+    is_object_text = F.btrim(text, F.lit(_JSON_BLANKS)).startswith("{")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    alone = F.try_variant_get(listed, "$[1]", "string") == _END_MARK
+    return F.when(is_object_text & alone, F.variant_get(listed, "$[0]", "variant"))
 
 
 def with_payload(df, text_col: str = "doc", out: str = "_v"):

@@ -30,21 +30,13 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: list[str], order_co
     return kept.unionByName(latest.select(*target.columns))
 
 
-# Most batch rows whose keys are broadcast to probe a target (see ``small_batch``).
-SMALL_BATCH_ROWS = 2_000_000
+def existing_keys(target: DataFrame, batch_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """Target keys that occur in a batch.
 
-
-def existing_keys(target: DataFrame, batch_keys: DataFrame, keys: list[str], small_batch: bool) -> DataFrame:
-    """Target keys to compare a batch with.
-
-    With ``small_batch`` (the caller has counted the batch and it is under
-    :data:`SMALL_BATCH_ROWS`), the batch keys are broadcast and the target is only
-    scanned for them, so the target is never shuffled; otherwise all target keys are.
+    Spark broadcasts the batch's keys when their measured size allows; the target is then
+    scanned for them without a shuffle.
     """
-    target_keys = target.select(*keys)
-    if small_batch:
-        return target_keys.join(F.broadcast(batch_keys.select(*keys).distinct()), keys, "left_semi")
-    return target_keys
+    return target.select(*keys).join(batch_keys.select(*keys).distinct(), keys, "left_semi")
 
 
 def insert_if_absent(
@@ -52,7 +44,6 @@ def insert_if_absent(
     batch: DataFrame,
     keys: list[str],
     order_cols: list[str | Column],
-    small_batch: bool = False,
 ) -> DataFrame:
     """Rows to append: the first batch row of every key not yet in the target.
 
@@ -61,7 +52,7 @@ def insert_if_absent(
     first = first_per_key(batch, keys, order_cols)
     if target is None:
         return first
-    return new_keys(first, existing_keys(target, first, keys, small_batch), keys)
+    return new_keys(first, existing_keys(target, first, keys), keys)
 
 
 def latest_documents(

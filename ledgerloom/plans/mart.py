@@ -129,12 +129,13 @@ def unbilled_orders(orders: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def order_status_summary(orders: DataFrame, order_rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per restaurant and order day: closed, cancelled, never-final and unbilled orders.
+    """Per restaurant and order day: closed, cancelled, unbilled, never-final and rejected orders.
 
     ``orders`` is the order dimension, ``order_rows`` the parsed order documents (see
     :func:`ledgerloom.plans.feeds.order_fields`), ``facts`` the sales facts.  Orders
-    that never reached a final status are dated by their latest valid version.  The
-    report reconciles the mart: ``closed - unbilled`` orders are what it counts.
+    that never reached a final status, or that the dimension rejected, are dated by their
+    latest valid version.  Closed, cancelled, never-final and rejected orders together are all valid
+    orders, and ``closed - unbilled`` are those that the mart counts.
     """
     billed = facts.select("order_key").distinct().withColumn("_billed", F.lit(True))
     final = orders.join(billed, "order_key", "left").select(
@@ -143,6 +144,7 @@ def order_status_summary(orders: DataFrame, order_rows: DataFrame, facts: DataFr
         (F.col("order_status") == BILLED_STATUS).cast("int").alias("closed"),
         (F.col("order_status") != BILLED_STATUS).cast("int").alias("cancelled"),
         F.lit(0).alias("never_final"),
+        F.lit(0).alias("rejected"),
         ((F.col("order_status") == BILLED_STATUS) & F.col("_billed").isNull()).cast("int").alias("unbilled"),
     )
     valid = order_rows.where("is_valid")
@@ -150,14 +152,16 @@ def order_status_summary(orders: DataFrame, order_rows: DataFrame, facts: DataFr
     latest = valid.groupBy("object_id").agg(
         F.max_by(F.struct("restaurant_key", "ts"), F.struct("update_ts", "seq")).alias("_v")
     )
-    open_orders = latest.join(finals, F.col("object_id") == F.col("_k"), "left_anti").select(
+    loaded = orders.select(F.col("order_key").alias("object_id"))
+    others = latest.join(loaded, "object_id", "left_anti").join(finals, F.col("object_id") == F.col("_k"), "left").select(
         F.col("_v.restaurant_key").alias("restaurant_key"),
         F.to_date("_v.ts").alias("order_date"),
         F.lit(0).alias("closed"),
         F.lit(0).alias("cancelled"),
-        F.lit(1).alias("never_final"),
+        F.col("_k").isNull().cast("int").alias("never_final"),
+        F.col("_k").isNotNull().cast("int").alias("rejected"),
         F.lit(0).alias("unbilled"),
     )
-    return final.unionByName(open_orders).groupBy("restaurant_key", "order_date").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("closed", "cancelled", "never_final", "unbilled")]
+    return final.unionByName(others).groupBy("restaurant_key", "order_date").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("closed", "cancelled", "never_final", "rejected", "unbilled")]
     )

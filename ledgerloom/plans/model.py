@@ -58,7 +58,7 @@ def _append(current: DataFrame | None, added: DataFrame) -> DataFrame:
 DM_USERS_COLUMNS = ["id", "user_id", "user_login", "user_name", "seq"]
 
 
-def load_dm_users(current: DataFrame | None, users: DataFrame, small_batch: bool = False) -> LoadResult:
+def load_dm_users(current: DataFrame | None, users: DataFrame) -> LoadResult:
     """Insert-only user dimension: the first accepted row per user, kept forever.
 
     ``users`` are rows of :func:`ledgerloom.plans.feeds.user_fields`.  Malformed rows
@@ -72,7 +72,7 @@ def load_dm_users(current: DataFrame | None, users: DataFrame, small_batch: bool
         F.col("name").alias("user_name"),
         "seq",
     )
-    fresh = insert_if_absent(current, accepted, ["user_id"], ["seq"], small_batch)
+    fresh = insert_if_absent(current, accepted, ["user_id"], ["seq"])
     added = fresh.withColumn("id", F.col("seq")).select(*DM_USERS_COLUMNS)
     return LoadResult(_append(current, added), added, rejects)
 
@@ -125,12 +125,12 @@ def load_dm_restaurants(
 DM_TIMESTAMPS_COLUMNS = ["id", "ts", "year", "month", "day", "date", "time", "seq"]
 
 
-def load_dm_timestamps(current: DataFrame | None, orders: DataFrame, small_batch: bool = False) -> LoadResult:
+def load_dm_timestamps(current: DataFrame | None, orders: DataFrame) -> LoadResult:
     """Insert-only time dimension: one row per distinct order time of final orders."""
     finals = orders.where("is_final")
     rejects = finals.where(F.col("ts").isNull()).withColumn("reason", F.lit("date"))
     times = finals.where(F.col("ts").isNotNull()).select("ts", "seq")
-    fresh = insert_if_absent(current, times, ["ts"], ["seq"], small_batch)
+    fresh = insert_if_absent(current, times, ["ts"], ["seq"])
     parts = calendar_parts(F.col("ts"))
     added = fresh.select(
         F.col("seq").alias("id"), "ts", *[expr.alias(name) for name, expr in parts.items()], "seq"
@@ -214,12 +214,12 @@ def order_candidates(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("is_final") & F.col("ts").isNotNull()).select(*ORDER_CANDIDATE_COLUMNS)
 
 
-def first_candidates(candidates: DataFrame, current: DataFrame | None, small_batch: bool = False) -> DataFrame:
+def first_candidates(candidates: DataFrame, current: DataFrame | None) -> DataFrame:
     """The first candidate per order in arrival order, for orders not loaded yet."""
     first = first_per_key(candidates, ["object_id"], ["seq"])
     if current is None:
         return first
-    loaded = existing_keys(current.select(F.col("order_key").alias("object_id")), first, ["object_id"], small_batch)
+    loaded = existing_keys(current.select(F.col("order_key").alias("object_id")), first, ["object_id"])
     return first.join(loaded, "object_id", "left_anti")
 
 
@@ -230,7 +230,6 @@ def load_dm_orders(
     users: DataFrame,
     timestamps: DataFrame,
     cache: list | None = None,
-    small_batch: bool = False,
 ) -> LoadResult:
     """Insert-only order dimension with its restaurant, user and time surrogates.
 
@@ -238,7 +237,7 @@ def load_dm_orders(
     offered again).  Lookups, in order: restaurant to its current version, user,
     time; the first miss is the reject ``reason``.
     """
-    first = first_candidates(candidates, current, small_batch)
+    first = first_candidates(candidates, current)
     resolved = lookup_surrogate(first, current_versions(restaurants, "active_to"), "restaurant_key", "restaurant_id",
                                 {"id": "_restaurant_sk"})
     resolved = lookup_surrogate(resolved, users, "user_key", "user_id", {"id": "_user_sk"})
@@ -286,7 +285,6 @@ def load_fct_product_sales(
     orders: DataFrame,
     products: DataFrame,
     cache: list | None = None,
-    small_batch: bool = False,
 ) -> FactResult:
     """Insert-only sales facts, one per (order, product), from bonus transactions.
 
@@ -331,7 +329,7 @@ def load_fct_product_sales(
         "position",
     )
     added = insert_if_absent(
-        current, accepted, ["order_key", "product_key"], ["event_id", "position"], small_batch
+        current, accepted, ["order_key", "product_key"], ["event_id", "position"]
     ).select(*FCT_COLUMNS)
     rejects = event_rejects.unionByName(line_rejects)
     retry_ids = rejects.where(F.col("reason").isin("order", "product")).select("event_id").distinct()

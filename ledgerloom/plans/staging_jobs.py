@@ -127,13 +127,14 @@ def changed_rows(spark: SparkSession, base_dir: str, as_of: _dt.datetime = _dt.d
 def replayed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bonus transactions sent again under a new event id (same payload as JSON value)."""
     outbox = read_source(spark, base_dir, "outbox")
-    typed = scans.distinct_ids(outbox.where(F.col("event_type") == BONUS_TRANSACTION))
+    typed = outbox.where(F.col("event_type") == BONUS_TRANSACTION)
     v = parse_payload(F.col("event_value"))
     keyed = typed.select(
         "id",
         F.sha2(F.to_json(v), 256).alias("_payload_hash"),
         object_id(v, "$.order_id").alias("order_id"),
     ).where(F.col("_payload_hash").isNotNull())
+    keyed = scans.distinct_ids(keyed)
     firsts = keyed.groupBy("_payload_hash").agg(F.min("id").alias("first_id"))
     return keyed.join(firsts, "_payload_hash").where(F.col("id") > F.col("first_id")).select("id", "first_id", "order_id")
 

@@ -87,7 +87,9 @@ class StateStore:
             return None
         try:
             df = self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return df.where((F.col("batch") > F.lit(after)) & (F.col("batch") <= F.lit(upto)))
 
@@ -96,7 +98,9 @@ class StateStore:
         """The latest committed cursor of every workflow of a layer (a few rows)."""
         try:
             log = self.spark.read.schema(CURSOR_SCHEMA).parquet(f"{self.root}/_cursors/{layer}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         latest = log.groupBy("workflow_key").agg(F.max_by(F.struct(*log.columns), "commit").alias("c")).select("c.*")
         return {r["workflow_key"]: Cursor(**r.asDict()) for r in latest.collect()}

@@ -34,8 +34,8 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerloom", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for persisted state: the session's ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test session) is a private folder
-    created and registered as the checkpoint directory.
+    A local session without one gets a private folder; on a cluster that is an error, as
+    executors could not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ledgerloom-checkpoints-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)

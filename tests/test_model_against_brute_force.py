@@ -112,6 +112,8 @@ def test_order_status_summary_reconciles_with_the_mart(built):
     report = {(r.restaurant_id, r.settlement_date): r.orders_count for r in build.settlement_report().collect()}
     assert closed_billed == report
     assert sum(r.closed + r.cancelled for r in summary) == len(model.dm_orders)
+    valid = build.orders.where("is_valid").select("object_id").distinct().count()
+    assert sum(r.closed + r.cancelled + r.never_final + r.rejected for r in summary) == valid
 
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_docs import canonical_json, money_or_zero, parse_payload, quantity_or_zero, text_or_default
@@ -189,3 +190,9 @@ def test_scd2_blocks_give_the_same_history_as_one_window(spark):
     assert sorted((r.k, r.name, r.valid_from, r.valid_to, r.id) for r in rest.versions.collect()) == sorted(
         (r.k, r.name, r.valid_from, r.valid_to, r.id) for r in keyed.versions.collect()
     )
+
+
+@pytest.mark.parametrize("text", ['{"a":1} {"b":2}', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1}]', "[1]", "7", "", "{"])
+def test_text_that_is_not_one_object_is_malformed(spark, text):
+    row = spark.createDataFrame([(text, ' {"a": {"b": "~end~"}} ')], "bad string, good string")
+    assert row.select(parse_payload(F.col("bad")).isNull(), F.to_json(parse_payload(F.col("good")))).first() == (True, '{"a":{"b":"~end~"}}')

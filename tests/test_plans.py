@@ -52,7 +52,7 @@ def test_small_batches_probe_the_target_without_shuffling_it(spark):
 
     target = spark.range(0, 100000).selectExpr("id AS k", "id AS seq")
     batch = spark.createDataFrame([(5, 1), (100001, 2)], "k long, seq long")
-    added = insert_if_absent(target, batch, ["k"], ["seq"], small_batch=True)
+    added = insert_if_absent(target, batch, ["k"], ["seq"])
     assert [r.k for r in added.collect()] == [100001]
     plan = plan_text(added)
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
