@@ -36,8 +36,11 @@ def canonical_documents(exports: DataFrame) -> DataFrame:
     return docs.select("seq", "object_id", "update_ts", canonical_json(F.col("_v")).alias("object_value"))
 
 
-def user_fields(exports: DataFrame) -> DataFrame:
-    """User rows: ``login`` and ``name`` default to "" when absent and are NULL when JSON null."""
+def user_fields(exports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """User rows: ``login`` and ``name`` default to "" when absent and are NULL when JSON null.
+
+    ``keep`` names further export columns to pass on, here and in the functions below.
+    """
     docs = documents(exports)
     v = F.col("_v")
     return docs.select(
@@ -48,10 +51,11 @@ def user_fields(exports: DataFrame) -> DataFrame:
         F.when(F.col("is_valid"), text_or_default(v, "$.login")).alias("login"),
         F.when(F.col("is_valid"), text_or_default(v, "$.name")).alias("name"),
         (is_json_null(v, "$.login") | is_json_null(v, "$.name")).alias("has_null_field"),
+        *keep,
     )
 
 
-def restaurant_fields(exports: DataFrame) -> DataFrame:
+def restaurant_fields(exports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Restaurant rows with ``name`` ("" when absent, NULL when JSON null)."""
     docs = documents(exports)
     v = F.col("_v")
@@ -61,6 +65,7 @@ def restaurant_fields(exports: DataFrame) -> DataFrame:
         "update_ts",
         "is_valid",
         F.when(F.col("is_valid"), text_or_default(v, "$.name")).alias("name"),
+        *keep,
     )
 
 
@@ -93,7 +98,7 @@ def menu_items(exports: DataFrame) -> DataFrame:
     )
 
 
-def order_fields(exports: DataFrame) -> DataFrame:
+def order_fields(exports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order rows with status, date text, parsed wall time and the nested ids.
 
     ``is_final``: a valid row whose status is exactly CLOSED or CANCELLED and whose
@@ -118,6 +123,7 @@ def order_fields(exports: DataFrame) -> DataFrame:
         restaurant_key.alias("restaurant_key"),
         user_key.alias("user_key"),
         missing.alias("missing"),
+        *keep,
     ).withColumn(
         "is_final",
         F.col("is_valid")

@@ -270,6 +270,8 @@ FCT_COLUMNS = [
     "bonus_payment", "bonus_grant", "event_id", "position",
 ]
 SALES_REJECT_COLUMNS = ["event_id", "position", "order_key", "product_key", "reason"]
+# Rejects that a later order or product can still turn into facts.
+RETRY_REASONS = ["order", "product"]
 
 
 @dataclass
@@ -332,5 +334,5 @@ def load_fct_product_sales(
         current, accepted, ["order_key", "product_key"], ["event_id", "position"]
     ).select(*FCT_COLUMNS)
     rejects = event_rejects.unionByName(line_rejects)
-    retry_ids = rejects.where(F.col("reason").isin("order", "product")).select("event_id").distinct()
+    retry_ids = rejects.where(F.col("reason").isin(*RETRY_REASONS)).select("event_id").distinct()
     return FactResult(_append(current, added), added, rejects, retry_ids)

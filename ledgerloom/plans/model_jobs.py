@@ -1,7 +1,8 @@
 """Model-layer jobs over a folder of raw exports: each takes ``(spark, base_dir)``.
 
-Every job runs a full build from an empty state (see :class:`WarehouseBuild`) and
-returns one table of it with its public columns.
+Jobs named after a table or its rejects run that load and those before it from an empty
+state, and return what was written.  The others compute their result in the session (see
+:class:`WarehouseBuild`) and write nothing.
 """
 
 from __future__ import annotations
@@ -14,23 +15,24 @@ from ledgerloom.operators.scd2 import current_versions
 from ledgerloom.plans import mart
 from ledgerloom.plans.build import WarehouseBuild
 from ledgerloom.plans.model import first_candidates
+from ledgerloom.plans.warehouse_jobs import run_load
 
 
 def dm_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """User dimension: one row per user, first accepted login and name kept forever."""
-    return WarehouseBuild(spark, base_dir).dm_users.select("id", "user_id", "user_login", "user_name")
+    return run_load(spark, base_dir, "dm_users").table("dm_users").select("id", "user_id", "user_login", "user_name")
 
 
 def dm_restaurants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 history of restaurant names over the restaurant document feed."""
-    return WarehouseBuild(spark, base_dir).dm_restaurants.select(
+    return run_load(spark, base_dir, "dm_restaurants").table("dm_restaurants").select(
         "id", "restaurant_id", "restaurant_name", "active_from", "active_to"
     )
 
 
 def dm_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time dimension: distinct order times of final orders with calendar parts."""
-    return WarehouseBuild(spark, base_dir).dm_timestamps.select("id", "ts", "year", "month", "day", "date", "time")
+    return run_load(spark, base_dir, "dm_timestamps").table("dm_timestamps").select("id", "ts", "year", "month", "day", "date", "time")
 
 
 def calendar_parts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,14 +42,14 @@ def calendar_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dm_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 history of menu products' name and price, linked to restaurant versions."""
-    return WarehouseBuild(spark, base_dir).dm_products.select(
+    return run_load(spark, base_dir, "dm_products").table("dm_products").select(
         "id", "restaurant_id", "restaurant_key", "product_id", "product_name", "product_price", "active_from", "active_to"
     )
 
 
 def product_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Menu items that could not enter the product dimension, with the reason."""
-    rejects = WarehouseBuild(spark, base_dir).dm_products_load.rejects
+    rejects = run_load(spark, base_dir, "dm_products").table("dm_products_rejects")
     return rejects.select(
         "seq", "position", F.col("object_id").alias("restaurant_key"), F.col("product_id").alias("product_key"), "reason"
     )
@@ -69,29 +71,27 @@ def current_versions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dm_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order dimension: first final version of each order with its surrogate keys."""
-    return WarehouseBuild(spark, base_dir).dm_orders.select(
+    return run_load(spark, base_dir, "dm_orders").table("dm_orders").select(
         "id", "order_key", "order_status", "restaurant_id", "timestamp_id", "user_id", "restaurant_key", "user_key", "ts"
     )
 
 
 def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final orders that could not enter the order dimension, with the first reason."""
-    rejects = WarehouseBuild(spark, base_dir).dm_orders_load.rejects
+    rejects = run_load(spark, base_dir, "dm_orders").table("dm_orders_rejects")
     return rejects.select(F.col("object_id").alias("order_key"), "restaurant_key", "user_key", "reason")
 
 
 def fct_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales facts: one row per order and product from bonus transactions."""
-    return WarehouseBuild(spark, base_dir).fct_product_sales.select(
+    return run_load(spark, base_dir, "fct_product_sales").table("fct_product_sales").select(
         "product_id", "order_id", "order_key", "product_key", "count", "price", "total_sum", "bonus_payment", "bonus_grant"
     )
 
 
 def sales_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bonus transactions and lines that could not become sales facts, with the reason."""
-    return WarehouseBuild(spark, base_dir).fct_load.rejects.select(
-        "event_id", "position", "order_key", "product_key", "reason"
-    )
+    return run_load(spark, base_dir, "fct_product_sales").table("fct_product_sales_rejects")
 
 
 def snowflake_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def settlement_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def settlement_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each restaurant is owed per day: order count, sums, fee and reward."""
-    return WarehouseBuild(spark, base_dir).settlement_report()
+    return run_load(spark, base_dir, "settlement_report").table("settlement_report")
 
 
 def settlement_amounts(spark: SparkSession, base_dir: str, rate: str = "0.25") -> DataFrame:

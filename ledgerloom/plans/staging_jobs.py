@@ -13,6 +13,7 @@ from ledgerloom.operators.keys import assign_surrogate_keys, first_per_key
 from ledgerloom.operators.merge import insert_if_absent, land_documents, upsert
 from ledgerloom.operators.scd2 import scd2_merge
 from ledgerloom.plans import feeds, staging
+from ledgerloom.plans.warehouse_jobs import run_load
 from ledgerloom.schemas import BONUS_TRANSACTION, USER_RANK
 from ledgerloom.sources import scans
 from ledgerloom.sources.tables import read_source
@@ -142,35 +143,29 @@ def replayed_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- staging loads from empty state
 def stg_ranks_full(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loyalty ranks that pass the staging constraints."""
-    return staging.load_ranks(None, read_source(spark, base_dir, "bonus_ranks")).table.select(*staging.RANK_COLUMNS)
+    return run_load(spark, base_dir, "stg_ranks").table("stg_ranks")
 
 
 def stg_bonus_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged bonus-user list: every source row's ordering-system user id."""
-    return staging.load_bonus_users(read_source(spark, base_dir, "bonus_users")).table
+    return run_load(spark, base_dir, "stg_bonus_users").table("stg_bonus_users")
 
 
 def stg_outbox_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bonus-system event staged once under its source id."""
-    return staging.load_outbox_events(None, read_source(spark, base_dir, "outbox")).table
-
-
-def _landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return staging.land_changed_documents(None, read_source(spark, base_dir, name)).table.select(*LANDED_COLUMNS)
+    return run_load(spark, base_dir, "stg_outbox_events").table("stg_outbox_events")
 
 
 def stg_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of each user document as canonical JSON."""
-    return _landed(spark, base_dir, "user_docs")
+    return run_load(spark, base_dir, "stg_users").table("stg_users").select(*LANDED_COLUMNS)
 
 
 def stg_restaurants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of each restaurant document, menu included, as canonical JSON."""
-    return _landed(spark, base_dir, "restaurant_docs")
+    return run_load(spark, base_dir, "stg_restaurants").table("stg_restaurants").select(*LANDED_COLUMNS)
 
 
 def stg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of each order document of any status as canonical JSON."""
-    return _landed(spark, base_dir, "order_docs")
-
-
+    return run_load(spark, base_dir, "stg_orders").table("stg_orders").select(*LANDED_COLUMNS)

@@ -3,7 +3,7 @@
 Layout under a root folder (on a cluster: inside ``spark.checkpoint.dir``)::
 
     <table>/batch=<n>/          one version (snapshot tables) or one delta (append tables)
-    _cursors/<layer>/           append-only log of committed cursors, one row per commit
+    _cursors/<layer>/load=<workflow>/   append-only log of committed cursors, one row per commit
 
 A load writes its data under the next commit number of its workflow first and saves
 its cursor row second.  A reader only ever looks at committed numbers, so a stop
@@ -33,6 +33,8 @@ CURSOR_SCHEMA = T.StructType(
         T.StructField("source_commit", T.LongType()),
         T.StructField("rows", T.LongType()),
         T.StructField("next_id", T.LongType()),
+        T.StructField("upstream_commits", T.LongType()),
+        T.StructField("stream_batch", T.StringType()),
     ]
 )
 
@@ -48,12 +50,11 @@ class Cursor:
     source_commit: int = 0
     rows: int = 0
     next_id: int | None = None
+    upstream_commits: int = 0
+    stream_batch: str | None = None
 
     def as_row(self) -> tuple:
-        return (
-            self.workflow_key, self.commit, self.last_id, self.last_ts, self.last_key, self.last_seq,
-            self.source_commit, self.rows, self.next_id,
-        )
+        return tuple(getattr(self, name) for name in CURSOR_SCHEMA.names)
 
 
 class StateStore:
@@ -81,12 +82,14 @@ class StateStore:
     def appended(self, table: str, upto: int, after: int = 0) -> DataFrame | None:
         """Rows of the deltas ``after < batch <= upto`` of an append table, with ``batch``.
 
-        The bounds are partition filters, so only those folders are read.
+        With ``after``, only the wanted deltas are listed, so reading a new batch does not
+        get slower as the history grows.
         """
         if upto <= after:
             return None
+        paths = [self.path(table, n) for n in range(after + 1, upto + 1)] if after else [self.path(table)]
         try:
-            df = self.spark.read.parquet(self.path(table))
+            df = self.spark.read.option("basePath", self.path(table)).parquet(*paths)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -102,10 +105,13 @@ class StateStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}
-        latest = log.groupBy("workflow_key").agg(F.max_by(F.struct(*log.columns), "commit").alias("c")).select("c.*")
+        latest = log.groupBy("workflow_key").agg(F.max_by(F.struct(*CURSOR_SCHEMA.names), "commit").alias("c")).select("c.*")
         return {r["workflow_key"]: Cursor(**r.asDict()) for r in latest.collect()}
 
     def save_cursor(self, layer: str, cursor: Cursor) -> None:
-        """Commit a load: append its cursor row to the layer's cursor table."""
+        """Commit a load: append its cursor row to the layer's cursor table.
+
+        Each load appends to a partition of its own, as loads may commit at the same time.
+        """
         row = self.spark.createDataFrame([cursor.as_row()], CURSOR_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_cursors/{layer}")
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_cursors/{layer}/load={cursor.workflow_key}")

@@ -5,13 +5,14 @@ sources as they stand.  Each load reads only what is past its saved cursor (plus
 earlier rejects offered again), writes its data under its next commit number, and
 then saves its cursor.  A stop anywhere leaves the committed state untouched, so the
 next run simply redoes the interrupted load.  A load whose upstream load failed is
-skipped in that run.
+skipped in that run.  Loads that do not need each other run at the same time.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ UPSTREAM = {
     "fct_product_sales": ["stg_outbox_events", "dm_orders", "dm_products"],
     "settlement_report": ["fct_product_sales", "dm_orders", "dm_restaurants", "dm_timestamps"],
 }
+# What each document load reads from a payload: parsed once at landing and stored beside it.
+LANDED_FIELDS = {
+    "stg_users": feeds.user_fields, "stg_restaurants": feeds.restaurant_fields, "stg_orders": feeds.order_fields,
+}
 DOCUMENT_LOADS = {"stg_users": "user_docs", "stg_restaurants": "restaurant_docs", "stg_orders": "order_docs"}
 # Loads that keep a read cursor (the others recompute from a snapshot or from facts).
 CURSOR_WORKFLOWS = [
@@ -49,11 +54,12 @@ CURSOR_WORKFLOWS = [
 
 # table -> (owning workflow, kind); "snapshot" tables are rewritten per commit,
 # "append" tables get one delta per commit, "view" tables (landed envelopes) are
-# merged on read from their append-only change log, "dated" is the mart
-# partitioned by date.
+# merged on read from their append-only change log, "rejects" are final rejects
+# (appended once) together with open ones (a snapshot, offered again every run),
+# "dated" is the mart partitioned by date.
 TABLES = {
     "stg_ranks": ("stg_ranks", "snapshot"),
-    "stg_ranks_rejects": ("stg_ranks", "append"),
+    "stg_ranks_rejects": ("stg_ranks", "snapshot"),
     "stg_bonus_users": ("stg_bonus_users", "snapshot"),
     "stg_outbox_events": ("stg_outbox_events", "append"),
     "stg_users": ("stg_users", "view"),
@@ -76,12 +82,19 @@ TABLES = {
     "dm_orders": ("dm_orders", "append"),
     "dm_orders_rejects": ("dm_orders", "snapshot"),
     "fct_product_sales": ("fct_product_sales", "append"),
-    "fct_product_sales_rejects": ("fct_product_sales", "snapshot"),
+    "fct_product_sales_rejects": ("fct_product_sales", "rejects"),
+    "fct_product_sales_rejects_final": ("fct_product_sales", "append"),
+    "fct_product_sales_rejects_open": ("fct_product_sales", "snapshot"),
     "fct_product_sales_retry": ("fct_product_sales", "snapshot"),
     "settlement_report": ("settlement_report", "dated"),
 }
 
 
+def _later(seen: int | None, last: int) -> int:
+    """The greatest id seen so far; ``seen`` is null when a batch has none."""
+    return last if seen is None else max(int(seen), last)
+
+
 class StopRequested(RuntimeError):
     """Raised on purpose between a load's data write and its cursor write."""
 
@@ -116,7 +129,8 @@ class Warehouse:
         self.stream_mode = stream_mode
         self.stop_after_data: set[str] = set()
         self._cursors: dict[str, Cursor] = {}
-        self._bounds: tuple[int, int, int] | None = None
+        self._bounds: dict[str, tuple[int, int, int]] = {}
+        self._stream_batches: dict[str, str] = {}
         self.reload_cursors()
 
     # ------------------------------------------------------------ state access
@@ -140,6 +154,9 @@ class Warehouse:
         if kind == "view":
             changes = self.store.appended(f"{name}_changes", commit)
             return None if changes is None else staging.envelope_from_changes(changes)
+        if kind == "rejects":
+            final, still_open = self.table(f"{name}_final"), self.table(f"{name}_open")
+            return None if final is None else final.unionByName(still_open)
         if commit <= 0:
             return None
         df = self.spark.read.parquet(self.store.path(name))
@@ -155,51 +172,89 @@ class Warehouse:
         finally:
             for df in cache or []:
                 df.unpersist()
+        self._save(workflow, cursor)
+
+    def _save(self, workflow: str, cursor: Cursor) -> None:
         if workflow in self.stop_after_data:
             self.stop_after_data.discard(workflow)
             raise StopRequested(workflow)
+        cursor = replace(
+            cursor, upstream_commits=self._upstream_commits(workflow), stream_batch=self._stream_batches.get(workflow)
+        )
         self.store.save_cursor(LAYER[workflow], cursor)
         self._cursors[workflow] = cursor
 
+    def _upstream_commits(self, workflow: str) -> int:
+        """Commits of all loads that this one reads; it grows whenever one of them writes."""
+        return sum(self.cursor(u).commit for u in UPSTREAM.get(workflow, []))
+
     # ------------------------------------------------------------ the run
-    def run_load(self, workflow: str, sources: dict[str, DataFrame]) -> str:
-        """Run one load past its cursor: ``loaded`` or ``empty``."""
+    def run_load(self, workflow: str, sources: dict[str, DataFrame], stream_batch: str | None = None) -> str:
+        """Run one load past its cursor: ``loaded`` or ``empty``.
+
+        A model load is empty until all loads that it reads have committed, and when none of
+        them has since.  The first run of a load over an empty source creates its tables.
+        ``stream_batch`` names the micro-batch in ``sources``; one that was already staged
+        and is delivered again is empty too.
+        """
+        last = self.cursor(workflow)
+        upstream = UPSTREAM.get(workflow)
+        if upstream and not all(self.cursor(u).commit for u in upstream):
+            return "empty"
+        if upstream and last.commit and last.upstream_commits == self._upstream_commits(workflow):
+            return "empty"
+        if stream_batch is not None:
+            if last.stream_batch == stream_batch:
+                return "empty"
+            self._stream_batches[workflow] = stream_batch
         return getattr(self, f"_load_{workflow}")(sources)
 
+    def _attempt(self, workflow: str, sources: dict[str, DataFrame], report: RunReport) -> None:
+        """Run one load and note in ``report`` how it went."""
+        if any(report.status.get(u) in ("failed", "stopped", "skipped") for u in UPSTREAM.get(workflow, [])):
+            report.status[workflow] = "skipped"
+            return
+        try:
+            report.status[workflow] = self.run_load(workflow, sources)
+        except StopRequested:
+            report.status[workflow] = "stopped"
+        except Exception as exc:
+            log.exception("load %s failed", workflow)
+            report.status[workflow] = "failed"
+            report.errors[workflow] = repr(exc)
+
     def run(self, sources: dict[str, DataFrame], workflows: list[str] | None = None) -> RunReport:
         """Run every load (or the named ones) once, in dependency order, past the saved cursors."""
         report = RunReport()
-        for workflow in LOAD_ORDER:
-            if workflows is not None and workflow not in workflows:
-                continue
-            blocked = [u for u in UPSTREAM.get(workflow, []) if report.status.get(u) in ("failed", "stopped", "skipped")]
-            if blocked:
-                report.status[workflow] = "skipped"
-                continue
-            try:
-                report.status[workflow] = self.run_load(workflow, sources)
-            except StopRequested:
-                report.status[workflow] = "stopped"
-            except Exception as exc:
-                log.exception("load %s failed", workflow)
-                report.status[workflow] = "failed"
-                report.errors[workflow] = repr(exc)
+        pending = [w for w in LOAD_ORDER if workflows is None or w in workflows]
+        with ThreadPoolExecutor(len(LOAD_ORDER)) as pool:
+            while pending:
+                ready = [w for w in pending if not set(UPSTREAM.get(w, [])) & set(pending)]
+                list(pool.map(lambda workflow: self._attempt(workflow, sources, report), ready))
+                pending = [w for w in pending if w not in ready]
         return report
 
     # ------------------------------------------------------------ staging loads
     def _load_stg_ranks(self, sources: dict[str, DataFrame]) -> str:
+        # The source is small and its ranks are edited in place, so every run reads it
+        # whole; with a page size, only the next page past the cursor.
         cur = self.cursor("stg_ranks")
         last = cur.last_id if cur.commit else INITIAL_ID_CURSOR
-        batch = sources["bonus_ranks"].where(F.col("id") > F.lit(last))
+        batch = sources["bonus_ranks"]
         if self.ranks_page_size is not None:
+            batch = batch.where(F.col("id") > F.lit(last))
             page_ids = batch.select("id").distinct().orderBy("id").limit(self.ranks_page_size)
             batch = batch.join(page_ids, "id", "left_semi")
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
-        if not stats["n"]:
+        if not stats["n"] and (cur.commit or self.ranks_page_size is not None):
             return "empty"
         result = staging.load_ranks(self.table("stg_ranks"), batch)
-        nxt = Cursor("stg_ranks", cur.commit + 1, last_id=int(stats["m"]), rows=int(stats["n"]))
-        self._commit("stg_ranks", nxt, {"stg_ranks": result.table, "stg_ranks_rejects": result.rejects})
+        rejects, earlier = result.rejects, self.table("stg_ranks_rejects")
+        if earlier is not None:
+            ids = batch.select(F.col("id").alias("_id")).distinct()
+            rejects = rejects.unionByName(earlier.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_anti"))
+        nxt = Cursor("stg_ranks", cur.commit + 1, last_id=_later(stats["m"], last), rows=int(stats["n"]))
+        self._commit("stg_ranks", nxt, {"stg_ranks": result.table, "stg_ranks_rejects": rejects})
         return "loaded"
 
     def _load_stg_bonus_users(self, sources: dict[str, DataFrame]) -> str:
@@ -221,12 +276,12 @@ class Warehouse:
             # cursor leaves staged rows above it, so only those are compared.
             overlap = None if staged is None else staged.where(F.col("id") > F.lit(last))
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
-        if not stats["n"]:
+        if not stats["n"] and cur.commit:
             return "empty"
         added = insert_if_absent(
             overlap, batch.select("id", "event_ts", "event_type", "event_value"), ["id"], ["id"],
         )
-        nxt = Cursor("stg_outbox_events", cur.commit + 1, last_id=max(int(stats["m"]), last), rows=int(stats["n"]))
+        nxt = Cursor("stg_outbox_events", cur.commit + 1, last_id=_later(stats["m"], last), rows=int(stats["n"]))
         self._commit("stg_outbox_events", nxt, {"stg_outbox_events": added})
         return "loaded"
 
@@ -244,24 +299,24 @@ class Warehouse:
             batch = exports.where(after_composite_cursor(last_ts, last_key) | (F.col("seq") > F.lit(last_seq)))
         # Landing appends the batch's valid documents to the change log (the envelope
         # is merged on read) and its malformed ones to the quarantine: O(batch).
-        checked = feeds.documents(batch).select("seq", "object_id", "update_ts", "doc", "is_valid").persist()
+        checked = LANDED_FIELDS[workflow](batch, keep=("doc",)).persist()
         try:
             stats = checked.agg(
                 F.count(F.lit(1)).alias("n"),
                 F.max(F.struct("update_ts", "object_id")).alias("pair"),
                 F.max("seq").alias("seq"),
             ).first()
-            if not stats["n"]:
+            if not stats["n"] and cur.commit:
                 return "empty"
             pair = stats["pair"]
-            if (pair["update_ts"], pair["object_id"]) < (last_ts, last_key):
+            if pair is None or (pair["update_ts"], pair["object_id"]) < (last_ts, last_key):
                 pair = {"update_ts": last_ts, "object_id": last_key}
             nxt = Cursor(
                 workflow, cur.commit + 1, last_ts=pair["update_ts"], last_key=pair["object_id"],
-                last_seq=max(int(stats["seq"]), last_seq), rows=int(stats["n"]),
+                last_seq=_later(stats["seq"], last_seq), rows=int(stats["n"]),
             )
             self._commit(workflow, nxt, {
-                f"{workflow}_changes": checked.where("is_valid").select("seq", "object_id", "update_ts", "doc"),
+                f"{workflow}_changes": checked.where("is_valid"),
                 f"{workflow}_quarantine": checked.where(~F.col("is_valid")).select(
                     "seq", "object_id", "update_ts", F.col("doc").alias("raw")
                 ),
@@ -290,30 +345,26 @@ class Warehouse:
         """The cursor after ``batch`` (None when empty); keeps the batch's id bounds."""
         cur = self.cursor(workflow)
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("lo"), F.max(id_col).alias("m")).first()
-        if not stats["n"]:
+        if not stats["n"] and cur.commit:
             return None
-        self._bounds = (int(stats["lo"]), int(stats["m"]), int(stats["n"]))
-        last = max(int(stats["m"]) if stats["m"] is not None else INITIAL_ID_CURSOR, cur.last_id if cur.commit else INITIAL_ID_CURSOR)
+        self._bounds[workflow] = (int(stats["lo"] or 0), int(stats["m"] or 0), int(stats["n"]))
+        last = _later(stats["m"], cur.last_id if cur.commit else INITIAL_ID_CURSOR)
         return Cursor(workflow, cur.commit + 1, last_id=last, source_commit=source_commit, rows=int(stats["n"]))
 
     def _load_dm_users(self, sources: dict[str, DataFrame]) -> str:
         changes, upto = self._changes("dm_users", "stg_users")
         if changes is None or (nxt := self._model_cursor("dm_users", changes, upto)) is None:
             return "empty"
-        # Parsed once and persisted: a filter on a parsed field would otherwise be
-        # inlined below the projection and parse every payload a second time.
-        users = feeds.user_fields(changes).persist()
-        result = model.load_dm_users(self.table("dm_users"), users)
-        self._commit("dm_users", nxt, {"dm_users": result.added, "dm_users_rejects": result.rejects}, [users])
+        result = model.load_dm_users(self.table("dm_users"), changes.drop("doc"))
+        self._commit("dm_users", nxt, {"dm_users": result.added, "dm_users_rejects": result.rejects})
         return "loaded"
 
     def _load_dm_restaurants(self, sources: dict[str, DataFrame]) -> str:
         changes, upto = self._changes("dm_restaurants", "stg_restaurants")
         if changes is None or (nxt := self._model_cursor("dm_restaurants", changes, upto)) is None:
             return "empty"
-        restaurants = feeds.restaurant_fields(changes).persist()
-        cache: list[DataFrame] = [restaurants]
-        result = model.load_dm_restaurants(self.table("dm_restaurants"), restaurants, cache, order_bounds=self._bounds)
+        cache: list[DataFrame] = []
+        result = model.load_dm_restaurants(self.table("dm_restaurants"), changes.drop("doc"), cache, order_bounds=self._bounds["dm_restaurants"])
         self._commit("dm_restaurants", nxt, {"dm_restaurants": result.table, "dm_restaurants_rejects": result.rejects}, cache)
         return "loaded"
 
@@ -321,9 +372,8 @@ class Warehouse:
         changes, upto = self._changes("dm_timestamps", "stg_orders")
         if changes is None or (nxt := self._model_cursor("dm_timestamps", changes, upto)) is None:
             return "empty"
-        orders = feeds.order_fields(changes).persist()
-        result = model.load_dm_timestamps(self.table("dm_timestamps"), orders)
-        self._commit("dm_timestamps", nxt, {"dm_timestamps": result.added, "dm_timestamps_rejects": result.rejects}, [orders])
+        result = model.load_dm_timestamps(self.table("dm_timestamps"), changes.drop("doc"))
+        self._commit("dm_timestamps", nxt, {"dm_timestamps": result.added, "dm_timestamps_rejects": result.rejects})
         return "loaded"
 
     def _load_dm_products(self, sources: dict[str, DataFrame]) -> str:
@@ -336,36 +386,33 @@ class Warehouse:
         stats = items.agg(
             F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
         ).first()
-        if not stats["n"]:
+        if not stats["n"] and cur.commit:
             items.unpersist()
             return "empty"
         # New versions are numbered after the id range reserved by earlier commits;
         # the batch's item count bounds how many ids this commit can use.
         start = cur.next_id or 0
         nxt = Cursor(
-            "dm_products", cur.commit + 1, last_id=max(int(stats["hi"]), cur.last_id or INITIAL_ID_CURSOR),
+            "dm_products", cur.commit + 1, last_id=_later(stats["hi"], cur.last_id if cur.commit else INITIAL_ID_CURSOR),
             source_commit=upto, rows=int(stats["n"]), next_id=start + int(stats["n"]),
         )
         result = model.load_dm_products(
             self.table("dm_products"), items, self.table("dm_restaurants"),
-            id_start=start, id_bounds=(int(stats["lo"]), int(stats["hi"]), int(stats["n"])), cache=cache,
+            id_start=start, id_bounds=(int(stats["lo"] or 0), int(stats["hi"] or 0), int(stats["n"])), cache=cache,
         )
         self._commit("dm_products", nxt, {"dm_products": result.table, "dm_products_rejects": result.rejects}, cache)
         return "loaded"
 
     def _load_dm_orders(self, sources: dict[str, DataFrame]) -> str:
         changes, upto = self._changes("dm_orders", "stg_orders")
-        parsed = None if changes is None else feeds.order_fields(changes).persist()
-        candidates = None if parsed is None else model.order_candidates(parsed)
+        candidates = None if changes is None else model.order_candidates(changes)
         retry = self.table("dm_orders_rejects")
         if retry is not None:
             retry = retry.select(*model.ORDER_CANDIDATE_COLUMNS)
             candidates = retry if candidates is None else candidates.unionByName(retry)
         if candidates is None or (nxt := self._model_cursor("dm_orders", candidates, upto)) is None:
-            if parsed is not None:
-                parsed.unpersist()
             return "empty"
-        cache: list[DataFrame] = [] if parsed is None else [parsed]
+        cache: list[DataFrame] = []
         result = model.load_dm_orders(
             self.table("dm_orders"), candidates, self.table("dm_restaurants"), self.table("dm_users"),
             self.table("dm_timestamps"), cache,
@@ -398,9 +445,19 @@ class Warehouse:
             retry_rows = transactions.select("id", "event_ts", F.lit("bonus_transaction").alias("event_type"), "event_value").join(
                 result.retry.select(F.col("event_id").alias("id")), "id", "left_semi"
             )
+            # A row waiting for its order or product is judged again next time; any other
+            # reject is final, and an event offered again must not report it twice.
+            waiting = F.col("reason").isin(*model.RETRY_REASONS)
+            final, reported = result.rejects.where(~waiting), self.table("fct_product_sales_rejects_final")
+            if reported is not None:
+                known = reported.select(F.col("event_id").alias("_e"), F.col("position").alias("_p"))
+                final = final.join(
+                    known, (F.col("event_id") == F.col("_e")) & F.col("position").eqNullSafe(F.col("_p")), "left_anti"
+                )
             self._commit("fct_product_sales", nxt, {
                 "fct_product_sales": result.added,
-                "fct_product_sales_rejects": result.rejects,
+                "fct_product_sales_rejects_final": final,
+                "fct_product_sales_rejects_open": result.rejects.where(waiting),
                 "fct_product_sales_retry": retry_rows,
             }, cache)
         finally:
@@ -428,9 +485,5 @@ class Warehouse:
         report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "settlement_date"
         ).parquet(self.store.path("settlement_report"))
-        if "settlement_report" in self.stop_after_data:
-            self.stop_after_data.discard("settlement_report")
-            raise StopRequested("settlement_report")
-        self.store.save_cursor("cdm", nxt)
-        self._cursors["settlement_report"] = nxt
+        self._save("settlement_report", nxt)
         return "loaded"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import assign_surrogate_keys
-from ledgerloom.plans.warehouse import CURSOR_WORKFLOWS, DOCUMENT_LOADS, LOAD_ORDER, RunReport, Warehouse
+from ledgerloom.plans.warehouse import CURSOR_WORKFLOWS, DOCUMENT_LOADS, LOAD_ORDER, UPSTREAM, RunReport, Warehouse
 from ledgerloom.schemas import (
     DOCUMENT_SOURCES,
     INITIAL_ID_CURSOR,
@@ -53,6 +53,20 @@ def full_refresh(spark: SparkSession, base_dir: str) -> Warehouse:
     return warehouse
 
 
+def run_load(spark: SparkSession, base_dir: str, workflow: str) -> Warehouse:
+    """Run one load from an empty state, after every load that it reads.
+
+    The returned warehouse holds the written tables, rejects and cursors.
+    """
+    needed = {workflow}
+    for later in reversed(LOAD_ORDER):
+        if later in needed:
+            needed.update(UPSTREAM.get(later, []))
+    warehouse = Warehouse(spark, new_state_dir(spark, workflow.replace("_", "-")))
+    _check(warehouse.run(all_sources(spark, base_dir), workflows=sorted(needed)))
+    return warehouse
+
+
 def table_sizes(warehouse: Warehouse, names: list[str]) -> DataFrame:
     """Row count of each named table, as one small frame (one Spark job)."""
     frames = []

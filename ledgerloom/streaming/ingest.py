@@ -3,8 +3,8 @@
 Each source is read with ``readStream`` and its declared schema; every micro-batch
 is handed to the same load functions the batch runner uses.  Progress lives in one
 checkpoint folder per stream, so a stopped query resumes after the last completed
-micro-batch; loads are idempotent, so a micro-batch replayed after a failure changes
-nothing.
+micro-batch.  The staging cursor names the micro-batch it stands for, so one that is
+delivered again after a failure is not staged twice.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def stage_stream(
     staging_load = STAGING_LOAD_OF[name]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        warehouse.run_load(staging_load, {name: batch})
+        warehouse.run_load(staging_load, {name: batch}, stream_batch=f"{checkpoint}#{batch_id}")
         if with_model:
             report = warehouse.run({}, workflows=MODEL_LOADS)
             if report.failed:

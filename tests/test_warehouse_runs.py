@@ -6,9 +6,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import model_jobs, staging_jobs, warehouse_jobs
-from ledgerloom.plans.warehouse import Warehouse
+from ledgerloom.plans.warehouse import LOAD_ORDER, Warehouse
+from ledgerloom.session import new_state_dir
 from ledgerloom.streaming import stream_jobs
 from ledgerloom.streaming.ingest import source_stream, stage_stream
 
@@ -94,11 +96,49 @@ def test_every_candidate_row_is_accounted_for(spark, small_dir):
     counts = {}
     for r in warehouse_jobs.load_accounting(spark, small_dir).collect():
         counts.setdefault(r.load, {})[r.outcome] = r.rows
-    balanced = ["stg_ranks", "stg_outbox_events", "stg_users", "stg_restaurants", "stg_orders", "dm_users",
-                "dm_timestamps", "dm_orders", "fct_product_sales"]
-    for load in balanced:
-        outcomes = counts[load]
+    assert {"dm_restaurants", "dm_products", "stg_bonus_users"} < set(counts)
+    for load, outcomes in counts.items():
         assert sum(v for k, v in outcomes.items() if k != "candidates") == outcomes["candidates"], (load, outcomes)
-    for load in ("dm_restaurants", "dm_products"):
-        outcomes = counts[load]
-        assert outcomes["loaded"] + outcomes["rejected"] <= outcomes["candidates"]
+
+
+def test_a_load_job_writes_its_table_rejects_and_cursor(spark, small_dir):
+    warehouse = warehouse_jobs.run_load(spark, small_dir, "dm_orders")
+    reopened = Warehouse(spark, warehouse.store.root)
+    assert reopened.cursor("dm_orders").commit == 1
+    assert reopened.cursor("dm_orders").last_id > 0
+    assert reopened.table("dm_orders").count() == model_jobs.dm_orders(spark, small_dir).count()
+    assert reopened.table("dm_orders_rejects").count() == model_jobs.order_rejects(spark, small_dir).count()
+    assert reopened.table("fct_product_sales") is None
+
+
+def test_a_load_over_empty_sources_writes_empty_tables(spark, small_dir):
+    warehouse = Warehouse(spark, new_state_dir(spark, "nothing"))
+    report = warehouse.run({name: df.limit(0) for name, df in warehouse_jobs.all_sources(spark, small_dir).items()})
+    assert set(report.status.values()) == {"loaded"}, report.errors
+    assert warehouse.table("fct_product_sales").count() == 0
+    assert warehouse.table("fct_product_sales_rejects").count() == 0
+
+
+def test_rejects_of_two_runs_equal_those_of_one_and_idle_runs_commit_nothing(spark, small_dir, scratch_dir):
+    sources = warehouse_jobs.all_sources(spark, small_dir)
+    warehouse = Warehouse(spark, scratch_dir)
+    middle = sources["outbox"].approxQuantile("id", [0.5], 0.0)[0]
+    first = {**sources, "outbox": sources["outbox"].where(F.col("id") <= middle), "order_docs": sources["order_docs"].where("seq % 2 = 0")}
+    assert not warehouse.run(first).failed
+    assert not warehouse.run(sources).failed
+    rejects = [tuple(r) for r in warehouse.table("fct_product_sales_rejects").collect()]
+    want = [tuple(r) for r in model_jobs.sales_rejects(spark, small_dir).collect()]
+    assert sorted(map(repr, rejects)) == sorted(map(repr, want))
+    before = {w: warehouse.cursor(w) for w in LOAD_ORDER}
+    warehouse.run(sources)
+    moved = {w for w in LOAD_ORDER if warehouse.cursor(w).commit != before[w].commit}
+    assert moved == {"stg_ranks", "stg_bonus_users"}
+
+
+def test_a_micro_batch_delivered_again_is_staged_once(spark, small_dir, scratch_dir):
+    warehouse = Warehouse(spark, scratch_dir, stream_mode=True)
+    batch = {"user_docs": warehouse_jobs.all_sources(spark, small_dir)["user_docs"]}
+    assert warehouse.run_load("stg_users", batch, stream_batch="users#0") == "loaded"
+    again = Warehouse(spark, scratch_dir, stream_mode=True)
+    assert again.run_load("stg_users", batch, stream_batch="users#0") == "empty"
+    assert again.run_load("stg_users", batch, stream_batch="users#1") == "loaded"
