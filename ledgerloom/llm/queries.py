@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +70,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def token_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write all documents as token ids in training order; the vocabulary lies in TOKENIZER_DIR."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return token_shards.write_token_shards(read_source(spark, base_dir, "documents"), path)
+    """Write all documents as token ids in training order."""
+    return token_shards.write_token_shards(read_source(spark, base_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -140,10 +141,7 @@ def test_mix_is_near_its_targets_and_repeats(docs, rows, empty):
 
 
 def test_token_shards_give_back_every_text(docs, rows, empty, scratch_dir):
-    import os
-
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    got = token_shards.write_token_shards(docs, path, scratch_dir, sequence_tokens=64, shard_sequences=100).collect()
+    got = token_shards.write_token_shards(docs, folder=scratch_dir, sequence_tokens=64, shard_sequences=100).collect()
     assert sorted(r.slot for r in got) == list(range(len(got)))
     assert sum(r.n_tokens for r in got) % 64 == sum(r.n_tokens for r in got if r.n_tokens < 64) % 64
     stream = {}
@@ -153,10 +151,11 @@ def test_token_shards_give_back_every_text(docs, rows, empty, scratch_dir):
             stream[r.slot] = np.frombuffer(file.read(128), np.uint16)
     numbers = token_shards.permute(np.arange(len(got)), len(got), key=1)
     ids = np.concatenate([stream[s] for s in numbers])
-    tokenizer, end = token_shards.load_tokenizer(path), 50256
+    tokenizer = token_shards.load_tokenizer(Path(token_shards.VOCABULARY).read_bytes())
+    end = tokenizer.n_vocab
     texts = [tokenizer.decode(t.tolist()) for t in np.split(ids, np.flatnonzero(ids == end) + 1) for t in [t[t != end]]]
     assert Counter(t for t in texts if t) == Counter(r[1] for r in rows if r[1])
-    assert token_shards.write_token_shards(empty, path).count() == 0
+    assert token_shards.write_token_shards(empty).count() == 0
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 100, 1023, 4097])
