@@ -7,8 +7,6 @@ stage reads it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Write the mix as token ids in training order; returns where each sequence lies."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return token_shards.write_token_shards(docs, path)
+    return token_shards.write_token_shards(docs)
 
 
 STAGES = [
