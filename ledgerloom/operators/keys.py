@@ -7,10 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket aimed at when numbering rows, and the most buckets used; the bucket
-# table that is broadcast back therefore never exceeds MAX_ID_BUCKETS rows.
+# Rows per bucket aimed at when numbering rows.
 ROWS_PER_ID_BUCKET = 1_000_000
-MAX_ID_BUCKETS = 4096
 
 
 def _order_struct(order_cols: list[str | Column]) -> Column:
@@ -59,7 +57,7 @@ def assign_surrogate_keys(
         lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     else:
         lo, hi, n = (int(b) for b in bounds)
-    buckets = max(1, min(MAX_ID_BUCKETS, math.ceil(n / ROWS_PER_ID_BUCKET)))
+    buckets = max(1, math.ceil(n / ROWS_PER_ID_BUCKET))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucketed = df.withColumn("_id_bucket", F.floor((F.col(bucket_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
     sizes = bucketed.groupBy("_id_bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -68,7 +66,7 @@ def assign_surrogate_keys(
         (F.sum("_size").over(Window.orderBy("_id_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).fillna(0, subset=["_offset"])
     within = Window.partitionBy("_id_bucket").orderBy(*order_cols)
-    numbered = bucketed.join(F.broadcast(offsets), "_id_bucket").withColumn(
+    numbered = bucketed.join(offsets, "_id_bucket").withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )
     return numbered.drop("_id_bucket", "_offset")
