@@ -12,6 +12,10 @@ the one to keep.
    were copied from.  In small bands all members are compared.
 4. The packed bits estimate each candidate pair's similarity; clear misses go.
 5. What is left is confirmed on the full shingle sets, read again from the texts.
+6. Members of a crowded band that are not in their hub's group by then are compared with
+   all its members outside their own group.  Texts that share too few shingles with the
+   rest to be similar to any are left out first, so pages that only have a frame in common
+   do not meet in pairs.
 """
 
 from __future__ import annotations
@@ -146,24 +150,73 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     )
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of classes that share a band."""
+def _band_members(classes: DataFrame) -> DataFrame:
+    """The classes of every band that has several, with their number and the band's hub."""
     keys = classes.select("id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = materialize(keys.join(shared, "band"), "bands")
     weight = members.groupBy("id").agg(F.sum("members").alias("meetings"))
     hubs = members.join(weight, "id").groupBy("band").agg(F.max_by("id", F.struct("meetings", -F.col("id"))).alias("hub"))
-    stars = members.join(hubs, "band").select("id", F.col("hub").alias("other"))
+    return materialize(members.join(hubs, "band"), "hubs")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Each pair of ``id`` and ``other`` once, as ``a < b``."""
+    return met.where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs of a band's hub and its other members, and all pairs of small bands."""
     small = members.where(F.col("members") <= SMALL_BUCKET)
     mates = small.select("id", "band").join(small.select(F.col("id").alias("other"), "band"), "band").select("id", "other")
+    return _pairs(members.select("id", F.col("hub").alias("other")).unionByName(mates.where("id < other")))
+
+
+def _perhaps_similar(pairs: DataFrame, bits: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose packed bits do not rule them out, with their estimate."""
     return (
-        stars.unionByName(mates.where("id < other"))
-        .where("id <> other")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
+        pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
+        .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
+        .select("a", "b", "bits_a", "bits_b")
+        .mapInArrow(_similar_bits(similarity), "a long, b long, estimate double")
     )
 
 
+def _enough_shared(repeated: np.ndarray, similarity: float):
+    """Ids of the sets of which a share of ``similarity`` may be in the bitmap ``repeated``."""
+    percent = round(100 * similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = (np.asarray(s.values).view(np.uint64) for s in batch["shingles"])
+            keep = [100 * int(may_contain(repeated, s).sum()) >= percent * len(s) for s in sets]
+            yield pa.RecordBatch.from_arrays([batch["id"].filter(pa.array(keep, pa.bool_()))], names=["id"])
+
+    return run
+
+
+def _missed_by_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
+    """Pairs of crowded bands that lie in different groups, but for those of the hub's group; None if there are none."""
+    crowded = members.where(F.col("members") > SMALL_BUCKET)
+    group_of = groups.select(F.col("node").alias("id"), "component")
+    hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    placed = (
+        crowded.join(group_of, "id", "left")
+        .join(hub_group, "hub", "left")
+        .select("id", "band", F.coalesce("component", "id").alias("own"), F.coalesce("hub_component", "hub").alias("hubs"))
+    )
+    outside = materialize(placed.where("own <> hubs").select("id", "band", "own"), "outside")
+    if outside.isEmpty():
+        return None
+    met = materialize(placed.join(outside.select("band").distinct(), "band", "left_semi").select("id", "band", "own"), "met")
+    # A text shares at least ``similarity`` of its own shingles with any text similar to it.
+    theirs = sets.join(met.select("id").distinct(), "id", "left_semi")
+    repeated = theirs.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    able = materialize(theirs.mapInArrow(_enough_shared(bitmap_of(repeated, F.col("shingle")), similarity), "id long"), "able")
+    others = met.join(able, "id", "left_semi").select(F.col("id").alias("other"), "band", F.col("own").alias("others"))
+    return _pairs(outside.join(able, "id", "left_semi").join(others, "band").where("own <> others").select("id", "other"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -188,15 +241,10 @@ def near_duplicates(
     )
     heads = signed.join(classes, (signed["id"] == classes["class_id"]) & (signed["digest"] == classes["digest"]), "left_semi")
     bits = heads.select("id", "bits")
-    pairs = materialize(
-        _candidates(heads.select("id", "bands"))
-        .join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
-        .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-        .select("a", "b", "bits_a", "bits_b")
-        .mapInArrow(_similar_bits(similarity), "a long, b long, estimate double"),
-        "pairs",
-    )
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    members = _band_members(heads.select("id", "bands"))
+    pairs = materialize(_perhaps_similar(_candidates(members), bits, similarity), "pairs")
+    crowded = members.where(F.col("members") > SMALL_BUCKET).select("id")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowded).distinct()
     wanted = bitmap_of(involved, F.xxhash64("id"))
     sets = materialize(
         texts.where("id is not null")
@@ -220,8 +268,12 @@ def near_duplicates(
         .join(side("b"), "b", "left")
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
-    links = links.unionByName(_confirmed(apart, sets, similarity))
-    groups = connected_components(links)
+    links = materialize(links.unionByName(_confirmed(apart, sets, similarity)), "confirmed")
+    groups = materialize(connected_components(links), "groups")
+    missed = _missed_by_hubs(members, groups, sets, similarity)
+    if missed is not None:
+        links = links.unionByName(_confirmed(_perhaps_similar(missed, bits, similarity), sets, similarity))
+        groups = connected_components(links)
     labels = classes.join(groups, classes["class_id"] == groups["node"], "left").select(
         "digest", F.coalesce("component", "class_id").alias("component_id")
     )

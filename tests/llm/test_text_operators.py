@@ -69,6 +69,22 @@ def test_near_duplicates_equal_all_pairs_comparison(docs, rows):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_near_duplicates_in_crowded_bands_far_from_the_hub(spark, monkeypatch):
+    """All texts draw on one vocabulary and are about 78% alike; only the pairs of i and 1000 + i reach 80%."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 2)
+    rng = random.Random(1)
+    vocabulary, sets = [f"w{i}" for i in range(2000)], {}
+    for i in range(100):
+        sets[i] = set(rng.sample(vocabulary, 1750))
+        if i < 40:
+            sets[1000 + i] = sets[i] - set(rng.sample(sorted(sets[i]), 135)) | set(rng.sample(sorted(set(vocabulary) - sets[i]), 135))
+    alike = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert alike == {(i, 1000 + i) for i in range(40)}
+    texts = spark.createDataFrame([(i, " ".join(sorted(s))) for i, s in sets.items()], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(texts, shingle_words=1).collect()}
+    assert got == {i: i % 1000 for i in sets}
+
+
 def test_near_duplicates_of_odd_rows(spark, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
     odd = spark.createDataFrame([(None, "a b c d e f"), (None, None), (3, "a b c d e f"), (3, "a b c d e f")], "doc_id long, text string")
