@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+#: Only a quote right after "=" opens a quoted value; any other is an ordinary character.
+QUOTED = r"=\s*+(?:\"[^\"]*+\"|'[^']*+')"
+ATTRIBUTES = rf"(?:[\s/]++|(?:=[^\s/>=]*+|[^\s/>=]++)(?:\s*+(?:{QUOTED}|=\s*+(?![\"'])[^\s>]*+))?+)*+"
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.S
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.S
 )
 SPACE = re.compile(r"[ \t\n\r\f]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -60,7 +63,7 @@ class Node:
         if self.tag in NEVER_SHOWN:
             return True
         a = self.attributes
-        return ("=" in a and bool(HIDDEN_STYLE.search(a))) or ("idden" in a.lower() and bool(HIDDEN_ATTRIBUTE.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", a))))
+        return ("=" in a and bool(HIDDEN_STYLE.search(a))) or ("idden" in a.lower() and bool(HIDDEN_ATTRIBUTE.search(re.sub(QUOTED, "=", a))))
 
 
 def _end(stack: list[Node], ends: set[str], stops: set[str]) -> None:

@@ -26,6 +26,8 @@ from ledgerloom.llm import html_text, top_k_search, warc
         ("", ""),
         ("<div>" * 3000 + "deep", "deep"),
         ("<a title='1 > 2'>link</a> <img alt=\"x", "link <img alt=\"x"),
+        ('<a href="x"">seen</a><p>more</p><script>var t="</p>";</script>', "seen\n\nmore"),
+        ("<p title=it's>one</p><p>don't</p>", "one\n\ndon't"),
     ],
 )
 def test_page_text(page, text):
