@@ -1,7 +1,8 @@
 """Cut passages that repeat across documents, with content-defined chunks.
 
-A gear rolling hash over the last 16 bytes decides where chunks end, so text inserted
-before a passage does not move the passage's own chunk borders.  Chunks are compared by
+A chunk ends where a gear rolling hash over the last 16 bytes is the smallest of some window,
+so text inserted before a passage does not move the passage's own chunk borders, and
+every window of a passage holds one.  Chunks are compared by
 digest over the whole corpus; the first document that holds a chunk keeps it.  Runs of
 neighbouring repeated chunks that together are long enough are cut from later documents.
 """
@@ -19,16 +20,18 @@ from ledgerloom.llm.bitmaps import bitmap_of, may_contain
 from ledgerloom.llm.storage import materialize
 from ledgerloom.llm.words import mix, span_hashes, text_pieces
 
-#: Mean bytes of a chunk, and the least length of a repeated run that is cut.
-CHUNK_BYTES = 32
+#: Bytes that a chunk border depends on, and the width of the windows that each have a border.
+HASHED_BYTES = 16
+WINDOW = 32
+#: The least length of a repeated run that is cut.
 LEAST_BYTES = 120
 
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
 
 
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Mark the bytes after which a chunk ends.
+def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Mark the bytes after which a chunk ends, by each document's own text alone.
 
     With 16-bit arithmetic, a byte is shifted out of the rolling hash after 16 steps; the
     hash of 2n bytes is that of the last n plus that of the n before, shifted by n.
@@ -38,16 +41,28 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
         shifted = np.zeros_like(rolling)
         shifted[n:] = rolling[:-n] << np.uint16(n) if len(rolling) > n else 0
         rolling = rolling + shifted
-    ends = rolling < (1 << 16) // CHUNK_BYTES
+    rolling = np.maximum(rolling, np.uint16(1))
     # Never inside a character: the next byte must not continue one.
-    ends[:-1] &= data[1:] & 0xC0 != 0x80
+    rolling[:-1][data[1:] & 0xC0 == 0x80] = 0xFFFF
+    least = rolling.copy()
+    for n in (1, 2, 4, 8, 16):
+        least[:-n] = np.minimum(least[:-n], least[n:])
+    # Windows that reach into another document, by their bytes or those hashed, choose nothing.
+    for i in range(1 - WINDOW, HASHED_BYTES - 1):
+        at = offsets + i
+        least[at[(at >= 0) & (at < len(data))]] = 0
+    for n in (1, 2, 4, 8, 16):
+        least[n:] = np.maximum(least[n:], least[:-n])
+    ends = (rolling == least) & (rolling < 0xFFFF)
+    # A run of one character is not cut up.
+    ends[:-1] &= rolling[:-1] != rolling[1:]
     return ends
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first_row, offsets, data in text_pieces(batch["text"]):
-            ends = chunk_ends(data)
+            ends = chunk_ends(data, offsets)
             ends[offsets[1:][offsets[1:] > 0] - 1] = True
             ends = np.flatnonzero(ends) + 1
             starts = np.concatenate(([0], ends[:-1])).astype(np.int64)[: len(ends)]
@@ -126,8 +141,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns, per row, ``doc_id``, the remaining ``text``, ``cut_bytes`` and ``first_doc_ids``
     (the documents that keep the passages; the document itself where it repeats its own
-    text).  Earlier means a smaller id.  Passages of more than about 50 words are found
-    wherever they stand; repeated phrases below 120 bytes stay.  Null and empty texts and rows
+    text).  Earlier means a smaller id.  Passages of at least 200 bytes, some 50 short
+    words, are found wherever they stand; repeated phrases below 120 bytes stay.  Null and empty texts and rows
     without an id come back as they are.  Rows that repeat an id count as one document that
     repeats itself.
     """

@@ -203,6 +203,17 @@ def test_shared_passages_are_cut_from_later_documents(spark):
             assert got[i].text == text and got[i].cut_bytes == 0
 
 
+def test_every_passage_of_51_short_words_is_found(spark):
+    rng = random.Random(4)
+    text = lambda n: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.choice((3, 4, 5, 6, 7)))) for _ in range(n))
+    rows = []
+    for i in range(1500):
+        passage = text(51)
+        rows += [(i, f"{text(9)} {passage} {text(9)}"), (10_000 + i, f"{text(12)} {passage} {text(7)}")]
+    got = repeated_passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in got.where("cut_bytes >= 120").collect()) == list(range(10_000, 11_500))
+
+
 def test_boilerplate_equals_exact_site_counts(spark, empty):
     rng = random.Random(1)
     lines = [f"line {i}" for i in range(40)] + ["", "  "]
