@@ -71,9 +71,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests = span_hashes(VALUES[data], starts, ends).view(np.int64)
             n = len(offsets) - 1
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(first_row, n), pa.ListArray.from_arrays(pa.array(splits), pa.array(digests)),
+                [batch["row"].slice(first_row, n), batch["doc_id"].slice(first_row, n), pa.ListArray.from_arrays(pa.array(splits), pa.array(digests)),
                  pa.ListArray.from_arrays(pa.array(splits), pa.array((ends - starts).astype(np.int32)))],
-                names=["doc_id", "digests", "sizes"],
+                names=["row", "doc_id", "digests", "sizes"],
             )
 
 
@@ -91,21 +91,22 @@ def _perhaps_repeated(repeated: np.ndarray):
             keep = np.flatnonzero(may_contain(repeated, values.view(np.uint64)))
             rows, ends = rows[keep], ends[keep] - before[rows[keep]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(rows)), pa.array(values[keep]), pa.array(ends - lengths[keep]), pa.array(ends)],
-                names=["doc_id", "digest", "start", "end"],
+                [batch["row"].take(pa.array(rows)), pa.array(values[keep]), pa.array(ends - lengths[keep]), pa.array(ends)],
+                names=["row", "digest", "start", "end"],
             )
 
     return run
 
 
-def repeated_runs(places: list[dict], doc_id: int) -> list[tuple[int, int]]:
+def repeated_runs(places: list[dict], doc_id: int, row: int) -> list[tuple[int, int]]:
     """Runs of touching chunks that stand earlier in the corpus, if long enough.
 
-    ``places`` are the document's repeated chunks in text order.
+    ``places`` are the row's repeated chunks in text order.  Where rows share the id that
+    keeps a chunk, ``first_row`` says which of them does.
     """
     runs, seen = [], set()
     for p in places:
-        if p["first"] == doc_id and p["digest"] not in seen:
+        if p["first"] == doc_id and p["first_row"] in (None, row) and p["digest"] not in seen:
             seen.add(p["digest"])
             continue
         if runs and runs[-1][1] == p["start"]:
@@ -118,8 +119,8 @@ def repeated_runs(places: list[dict], doc_id: int) -> list[tuple[int, int]]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, cut_bytes, first_docs = [], [], []
-        for doc_id, text, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "places")), strict=True):
-            runs = repeated_runs(places or [], doc_id)
+        for row, doc_id, text, places in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "text", "places")), strict=True):
+            runs = repeated_runs(places or [], doc_id, row)
             if runs:
                 data, kept, at = text.encode(), [], 0
                 for start, end in runs:
@@ -144,27 +145,39 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     text).  Earlier means a smaller id.  Passages of at least 200 bytes, some 50 short
     words, are found wherever they stand; repeated phrases below 120 bytes stay.  Null and empty texts and rows
     without an id come back as they are.  Rows that repeat an id count as one document that
-    repeats itself.
+    repeats itself: the first row that holds a passage keeps it.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Written once, so that the row numbers stay the same.
+    docs = materialize(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"), "texts"
+    )
+    identified = docs.where("doc_id is not null")
     chunks = materialize(
-        docs.where("doc_id is not null").mapInArrow(_chunks, "doc_id long, digests array<long>, sizes array<int>"), "chunks"
+        identified.mapInArrow(_chunks, "row long, doc_id long, digests array<long>, sizes array<int>"), "chunks"
+    )
+    shared_ids = identified.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    first_rows = (
+        chunks.join(shared_ids, "doc_id", "left_semi")
+        .select("row", F.col("doc_id").alias("first"), F.explode("digests").alias("digest"))
+        .groupBy("first", "digest")
+        .agg(F.min("row").alias("first_row"))
     )
     repeated = materialize(
         chunks.select("doc_id", F.explode("digests").alias("digest"))
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .drop("n"),
+        .drop("n")
+        .join(first_rows, ["first", "digest"], "left"),
         "repeated",
     )
     bitmap = bitmap_of(repeated, F.col("digest"))
     places = (
-        chunks.mapInArrow(_perhaps_repeated(bitmap), "doc_id long, digest long, start long, end long")
+        chunks.mapInArrow(_perhaps_repeated(bitmap), "row long, digest long, start long, end long")
         .join(repeated, "digest")
-        .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "digest", "first"))).alias("places"))
+        .groupBy("row")
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "digest", "first", "first_row"))).alias("places"))
     )
-    return docs.join(places, "doc_id", "left").mapInArrow(
+    return docs.join(places, "row", "left").mapInArrow(
         _cut, "doc_id long, text string, cut_bytes long, first_doc_ids array<long>"
     )

@@ -214,6 +214,18 @@ def test_every_passage_of_51_short_words_is_found(spark):
     assert sorted(r.doc_id for r in got.where("cut_bytes >= 120").collect()) == list(range(10_000, 11_500))
 
 
+def test_rows_that_share_an_id_keep_one_copy_of_their_text(spark):
+    rng = random.Random(6)
+    once, twice, other = prose(rng, 90), prose(rng, 90), "é" + prose(rng, 70)
+    rows = [(1, twice), (1, twice), (2, once), (2, f"{other} {once}"), (3, twice)]
+    got = repeated_passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    texts = defaultdict(list)
+    for r in got:
+        texts[r.doc_id].append(r.text)
+    assert sorted(texts[1]) == ["", twice] and texts[3] == [""]
+    assert once in texts[2] and any(t.startswith(other[:300]) and len(t) < len(other) + 60 for t in texts[2])
+
+
 def test_boilerplate_equals_exact_site_counts(spark, empty):
     rng = random.Random(1)
     lines = [f"line {i}" for i in range(40)] + ["", "  "]
