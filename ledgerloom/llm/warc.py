@@ -105,7 +105,7 @@ def _write(folder: str, file_bytes: int, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
         rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in columns), strict=True))
-        row, note, shard, roll = next(rows, None), None, None, 0
+        row, noted, notes, shard, roll = next(rows, None), None, {}, None, 0
         while row is not None:
             roll = roll + 1 if row[0] == shard else 0
             shard, written, count = row[0], 0, 0
@@ -114,10 +114,12 @@ def _write(folder: str, file_bytes: int, date: str):
                 while row is not None and row[0] == shard and written < file_bytes:
                     _, page_id, url, first, digest, size, record = row
                     if first is not None:
-                        note = (page_id, digest, first)
+                        if page_id != noted:
+                            noted, notes = page_id, {}
+                        notes[digest] = first
                     else:
-                        if note and note[:2] == (page_id, digest):
-                            record = build_record(page_id, url, None, size, digest, note[2], date)
+                        if page_id == noted and digest in notes:
+                            record = build_record(page_id, url, None, size, digest, notes[digest], date)
                         out.write(record)
                         written += len(record)
                         count += 1

@@ -43,6 +43,7 @@ def test_archive_round_trip(spark, scratch_dir):
     big = "<p>ü" + "x" * 200
     rows = [(i, f"http://a.example/{i}", f"{big}{i % 5}") for i in range(60)]
     rows += [(70, None, None), (71, "http://b.example/a b\r\nWARC-Type: x", ""), (72, "u", "small"), (73, "u", "small"), (None, "u", big), (74, "u", "y" * 300_000), (74, "u", "other")]
+    rows += [(75, "u", f"{big}{i}") for i in range(3)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
     manifest = warc.write_archive(pages, f"{scratch_dir}/a", shard_bytes=4000, file_bytes=1000)
     got = warc.read_archive(manifest, f"{scratch_dir}/a").collect()
