@@ -103,20 +103,26 @@ def mix_sources(
     shards: int = SHARDS,
     max_repeats: int = MAX_REPEATS,
     seed: int = 1,
+    row_col: str | None = None,
 ) -> DataFrame:
     """Decide which words of which documents the mix takes, and how often.
 
     Returns, for every row, ``doc_id``, ``source``, ``size`` (words; 0 for null or empty
     text), ``source_size``, ``target`` (both its source's), ``taken`` (words taken, repeats
     counted) and ``pieces``: an array of (first word, end, times) of the blocks taken, in order.  A null
-    source is a source of its own.  Rows that share an id share one decision, made for
-    their texts together.  Reruns give the same mix.
+    source is a source of its own.  Each row has a decision of its own, also where rows
+    share an id or have none; ``row_col``, a column that tells such rows apart, is passed through.  Reruns
+    give the same mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = materialize(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    row = [] if row_col is None else [row_col]
+    sizes = materialize(docs.select("doc_id", "source", size.alias("size"), *row), "sizes")
     sources = materialize(source_targets(sizes, weights, max_repeats), "targets")
     placed = with_running_total(
-        sizes, [F.col("source").asc_nulls_last(), F.col("doc_id").asc_nulls_last(), F.col("size")], F.col("size"), "start"
+        sizes,
+        [F.col("source").asc_nulls_last(), F.col("doc_id").asc_nulls_last(), F.col("size"), *map(F.col, row)],
+        F.col("size"),
+        "start",
     )
     same_source = F.col("s.source").eqNullSafe(F.col("d.source"))
     placed = (
@@ -147,7 +153,7 @@ def mix_sources(
             same_source & (F.col("d.at") == F.col("s.at")) & F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("size") > 0),
             "left",
         )
-        .select("d.doc_id", "d.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces")
+        .select("d.doc_id", "d.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces", *row)
     )
 
 
@@ -156,11 +162,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     The k-th copy of a document holds the words of all its blocks that were drawn at least
     k times, with the white space after them; a document without drawn blocks has no copy.  Other columns are
-    repeated as they are, but for ``n_chars``, the new text's length.  Rows without an id are left out.
+    repeated as they are, but for ``n_chars``, the new text's length.  Rows without an id, or with one that others
+    have too, take part like all others.
     """
     repeats = options.get("max_repeats", MAX_REPEATS)
-    picked = mix_sources(docs, **options).where("taken > 0 and doc_id is not null").dropDuplicates(["doc_id"])
-    picked = picked.select(F.struct(F.col("doc_id").alias("id"), "pieces").alias("_mix"))
+    # Written once, so that the row numbers stay the same.
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    picked = mix_sources(numbered, row_col="_row", **options).where("taken > 0")
+    picked = picked.select(F.struct(F.col("_row").alias("id"), "pieces").alias("_mix"))
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     copy = F.explode(F.sequence(F.lit(1), F.lit(repeats)))
     drawn = F.filter("_mix.pieces", lambda p: p["times"] >= F.col("_copy"))
@@ -170,7 +179,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     columns = [new[c].alias(c) if c in new else F.col(c) for c in docs.columns]
     return (
-        docs.join(picked, docs["doc_id"] == F.col("_mix.id"))
+        numbered.join(picked, numbered["_row"] == F.col("_mix.id"))
         .withColumn("_words", words)
         .withColumn("_copy", copy)
         .where(F.size(drawn) > 0)

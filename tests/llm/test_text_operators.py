@@ -156,6 +156,15 @@ def test_mix_is_near_its_targets_and_repeats(docs, rows, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mixed_documents_keep_rows_without_an_id_of_their_own(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, n), "s") for i, n in ((None, 300), (None, 200), (1, 400), (1, 10), (2, 100))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # One source alone gives every word once.
+    got = sorted((r.doc_id or 0, r.text) for r in mixing.mixed_documents(docs, block_words=10, shards=1).collect())
+    assert got == sorted((i or 0, text) for i, text, _ in rows)
+
+
 def test_token_shards_give_back_every_text(docs, rows, empty, scratch_dir):
     got = token_shards.write_token_shards(docs, folder=scratch_dir, sequence_tokens=64, shard_sequences=100).collect()
     assert sorted(r.slot for r in got) == list(range(len(got)))
