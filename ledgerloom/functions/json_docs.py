@@ -14,6 +14,23 @@ from ledgerloom.schemas import MONEY
 
 _JSON_BLANKS = " \t\r\n"
 _END_MARK = "~end~"
+# A number with an exponent, found where a value can begin, and the tokens that tell such
+# numbers from the same characters inside a string.
+_EXPONENT_VALUE = r"[:,\[]\s*-?\d+(?:\.\d+)?[eE][+-]?\d"
+_TOKENS = r'(?s)("(?:[^"\\]++|\\.)*+"|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|[^"\d-]+|.)'
+
+
+def plain_numbers(text: Column) -> Column:
+    """JSON text whose numbers with an exponent are written out (``1e2`` as ``100``).
+
+    The JSON parser reads other numbers as exact decimals, but these as floating point.
+    Numbers that no ``decimal(38,10)`` holds stay as they are.
+    """
+    written_out = F.transform(
+        F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(1)),
+        lambda t: F.when(t.rlike(r"^-?\d.*[eE]"), F.coalesce(t.try_cast("decimal(38,10)").cast("string"), t)).otherwise(t),
+    )
+    return F.when(text.rlike(_EXPONENT_VALUE), F.array_join(written_out, "")).otherwise(text)
 
 
 def parse_payload(text: Column) -> Column:
@@ -23,6 +40,7 @@ def parse_payload(text: Column) -> Column:
     is parsed as the first element of an array that a marker ends: anything after the
     object moves the marker or hides it.
     """
+    text = plain_numbers(text)
     is_object_text = F.btrim(text, F.lit(_JSON_BLANKS)).startswith("{")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     alone = F.try_variant_get(listed, "$[1]", "string") == _END_MARK

@@ -28,6 +28,11 @@ def parse_order_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ORDER_TIME_PATTERN), wall.try_cast("timestamp_ntz"))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one wall time to a later one, rounded down."""
+    return (end - start).cast("interval second").cast("bigint")
+
+
 def calendar_parts(ts: Column) -> dict[str, Column]:
     """Year, month, day, date and ``HH:mm:ss`` text (seconds truncated) of a wall time."""
     return {

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import first_per_key
+from ledgerloom.operators.running import with_earlier_max
 
 
 def lookup_surrogate(
@@ -52,6 +53,29 @@ def lookup_as_of(
     return df.join(right, cond, "left").drop("_vk", "_vf", "_vt")
 
 
+def lookup_in_force(
+    df: DataFrame, events: DataFrame, keys: list[str], at: str, since: str, tie: str, columns: dict[str, str]
+) -> DataFrame:
+    """Add to each row the event in force at its ``at``: the greatest ``since`` not above it.
+
+    ``events`` hold the same ``keys`` (none to compare with all events), ``since``, ``tie`` (the
+    greatest wins among equal ``since``) and ``columns`` (``{event_col: out_name}``).  Rows
+    without such an event get nulls.  ``at`` and ``since`` may be times or amounts.
+
+    Events need no ready-made intervals: both sides are put in one order, and every row takes
+    the greatest event before it.  No pairs are formed, and a key with very many events or rows
+    is spread over several tasks.
+    """
+    in_force = F.struct(F.col(since).alias("since"), F.col(tie).alias("tie"), *[F.col(c).alias(o) for c, o in columns.items()])
+    known = events.where(F.col(since).isNotNull()).select(
+        *keys, F.col(since).alias("_at"), F.lit(0).alias("_side"), in_force.alias("_event")
+    )
+    asked = df.select(*keys, F.col(at).alias("_at"), F.lit(1).alias("_side"), F.struct(*df.columns).alias("_row"))
+    both = asked.unionByName(known, allowMissingColumns=True)
+    matched = with_earlier_max(both, keys, ["_at", "_side"], F.col("_event"), "_found").where(F.col("_side") == 1)
+    return matched.select("_row.*", *[F.col("_found")[o].alias(o) for o in columns.values()])
+
+
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
     """The reason of the first failing check, NULL when all pass."""
     return F.coalesce(*[F.when(failed, F.lit(reason)) for reason, failed in checks])

@@ -22,7 +22,7 @@ from ledgerloom.functions.json_docs import (
     text_value,
 )
 from ledgerloom.functions.timestamps import date_text, parse_order_timestamp
-from ledgerloom.schemas import BONUS_TRANSACTION, FINAL_STATUSES
+from ledgerloom.schemas import BONUS_TRANSACTION, FINAL_STATUSES, USER_RANK
 
 
 def documents(exports: DataFrame) -> DataFrame:
@@ -146,6 +146,18 @@ def bonus_transactions(events: DataFrame) -> DataFrame:
     )
 
 
+def rank_events(events: DataFrame) -> DataFrame:
+    """Rank assignments of the event log that name a user and a rank, one row per delivery."""
+    v = parse_payload(F.col("event_value"))
+    return events.where(F.col("event_type") == USER_RANK).select(
+        F.try_variant_get(v, "$.user_id", "bigint").alias("user_id"),
+        F.try_variant_get(v, "$.rank_id", "bigint").alias("rank_id"),
+        text_value(v, "$.rank_name").alias("rank_name"),
+        F.col("id").alias("event_id"),
+        "event_ts",
+    ).where(F.col("user_id").isNotNull() & F.col("rank_id").isNotNull())
+
+
 def transaction_lines(transactions: DataFrame) -> DataFrame:
     """One row per ``product_payments`` element of valid transactions, in array order.
 
@@ -154,12 +166,14 @@ def transaction_lines(transactions: DataFrame) -> DataFrame:
     """
     lines = transactions.where("is_valid").select(
         "id",
+        "event_ts",
         "order_key",
         F.posexplode(F.try_variant_get(F.col("_v"), "$.product_payments", "array<variant>")).alias("position", "_line"),
     )
     line = F.col("_line")
     return lines.select(
         F.col("id").alias("event_id"),
+        "event_ts",
         F.col("position").cast("int").alias("position"),
         "order_key",
         F.when(is_absent(line, "$.product_id"), F.lit("")).otherwise(object_id(line, "$.product_id")).alias("product_key"),

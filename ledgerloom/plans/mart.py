@@ -18,6 +18,12 @@ MART_COLUMNS = [
     "orders_bonus_payment_sum", "orders_bonus_granted_sum", "order_processing_fee", "restaurant_reward_sum",
 ]
 
+MART_SCHEMA = (
+    "restaurant_id string, restaurant_name string, orders_count bigint, orders_total_sum decimal(29,5), "
+    "orders_bonus_payment_sum decimal(29,5), orders_bonus_granted_sum decimal(29,5), "
+    "order_processing_fee decimal(33,7), restaurant_reward_sum decimal(33,7), settlement_date date"
+)
+
 
 def snowflake_join(facts: DataFrame, orders: DataFrame, restaurants: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Each sales fact with its order, the order's bound restaurant version and time.
@@ -121,6 +127,50 @@ def settlement_report(
     return settlement_amounts(report, rate).select(*MART_COLUMNS)
 
 
+def settlement_adjustments(facts: DataFrame, orders: DataFrame, rate: str | Decimal = DEFAULT_FEE_RATE) -> DataFrame:
+    """Days whose settlement changed after they ended, split into what was known then and later.
+
+    A fact is known once both its order's final version was saved and its bonus event was
+    written.  Facts known at or after the midnight that ends the settlement date are late.  The
+    first and late sums of a row add up to the day's settlement.
+    """
+    day = F.to_date("ts")
+    closed = orders.where(F.col("order_status") == BILLED_STATUS).select(
+        F.col("id").alias("order_id"), F.col("restaurant_key").alias("restaurant_id"), day.alias("settlement_date"), "update_ts"
+    )
+    known = facts.select("order_id", "total_sum", "bonus_payment", "event_ts").join(closed, "order_id").withColumn(
+        "_known_at", F.greatest("update_ts", "event_ts")
+    )
+    late = F.col("_known_at") >= F.date_add("settlement_date", 1).cast("timestamp_ntz")
+
+    def sum_where(condition, amount: str):
+        return F.sum(F.when(condition, F.col(amount)).otherwise(F.lit(0)))
+
+    per_order = known.groupBy("restaurant_id", "settlement_date", "order_id").agg(
+        F.max(late).alias("_is_late"),
+        F.max("_known_at").alias("_known_at"),
+        *[sum_where(~late, c).alias(f"_first_{c}") for c in ("total_sum", "bonus_payment")],
+        *[sum_where(late, c).alias(f"_late_{c}") for c in ("total_sum", "bonus_payment")],
+    )
+    per_day = per_order.groupBy("restaurant_id", "settlement_date").agg(
+        F.count_if("_is_late").alias("late_orders"),
+        *[F.sum(f"_{part}_{c}").cast(SUM_TYPE).alias(f"_{part}_{c}")
+          for part in ("first", "late") for c in ("total_sum", "bonus_payment")],
+        F.max("_known_at").alias("complete_at"),
+    ).where("late_orders > 0")
+    rate_lit = F.lit(Decimal(str(rate)))
+
+    def reward(part: str):
+        total, paid = F.col(f"_{part}_total_sum"), F.col(f"_{part}_bonus_payment")
+        return (total - paid - (total * rate_lit).cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE).alias(f"{part}_reward_sum")
+
+    return per_day.select(
+        "restaurant_id", "settlement_date", "late_orders",
+        F.col("_first_total_sum").alias("first_total_sum"), F.col("_late_total_sum").alias("late_total_sum"),
+        reward("first"), reward("late"), "complete_at",
+    )
+
+
 def unbilled_orders(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """Closed orders with no sales facts, which the mart therefore does not count."""
     closed = orders.where(F.col("order_status") == BILLED_STATUS)

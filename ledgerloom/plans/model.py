@@ -204,7 +204,7 @@ def load_dm_products(
 # ---------------------------------------------------------------- orders
 DM_ORDERS_COLUMNS = [
     "id", "order_key", "order_status", "restaurant_id", "timestamp_id", "user_id",
-    "restaurant_key", "user_key", "ts", "seq",
+    "restaurant_key", "user_key", "ts", "seq", "update_ts",
 ]
 ORDER_CANDIDATE_COLUMNS = ["seq", "object_id", "update_ts", "final_status", "ts", "restaurant_key", "user_key"]
 
@@ -233,6 +233,8 @@ def load_dm_orders(
 ) -> LoadResult:
     """Insert-only order dimension with its restaurant, user and time surrogates.
 
+    ``update_ts`` tells when the version that made the row was saved.
+
     ``candidates`` are :func:`order_candidates` rows (new ones plus earlier rejects
     offered again).  Lookups, in order: restaurant to its current version, user,
     time; the first miss is the reject ``reason``.
@@ -259,6 +261,7 @@ def load_dm_orders(
         "user_key",
         "ts",
         "seq",
+        "update_ts",
     )
     added = accepted.withColumn("id", F.col("seq")).select(*DM_ORDERS_COLUMNS)
     return LoadResult(_append(current, added), added, rejects)
@@ -267,7 +270,7 @@ def load_dm_orders(
 # ---------------------------------------------------------------- sales facts
 FCT_COLUMNS = [
     "product_id", "order_id", "order_key", "product_key", "count", "price", "total_sum",
-    "bonus_payment", "bonus_grant", "event_id", "position",
+    "bonus_payment", "bonus_grant", "event_id", "position", "event_ts",
 ]
 SALES_REJECT_COLUMNS = ["event_id", "position", "order_key", "product_key", "reason"]
 # Rejects that a later order or product can still turn into facts.
@@ -329,6 +332,7 @@ def load_fct_product_sales(
         "bonus_grant",
         "event_id",
         "position",
+        "event_ts",
     )
     added = insert_if_absent(
         current, accepted, ["order_key", "product_key"], ["event_id", "position"]

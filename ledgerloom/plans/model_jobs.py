@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.intervals import value_intervals
 from ledgerloom.operators.lookups import latest_versions, lookup_as_of, lookup_surrogate
 from ledgerloom.operators.scd2 import current_versions
 from ledgerloom.plans import mart
@@ -55,6 +56,16 @@ def product_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every price of each product with the interval it held; a new name alone opens none."""
+    versions = run_load(spark, base_dir, "dm_products").table("dm_products")
+    prices = value_intervals(versions, "product_id", "product_price", ["product_name"], "active_from", "active_to")
+    return prices.select(
+        "product_id", F.col("active_from").alias("valid_from"), F.col("active_to").alias("valid_to"),
+        F.col("product_price").alias("price"), F.col("previous").alias("previous_price"), "product_name",
+    )
+
+
 def current_menu(spark: SparkSession, base_dir: str) -> DataFrame:
     """The open version of every product with its price and restaurant."""
     products = WarehouseBuild(spark, base_dir).dm_products
@@ -109,6 +120,12 @@ def settlement_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_load(spark, base_dir, "settlement_report").table("settlement_report")
 
 
+def settlement_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days whose settlement changed after they ended, with what was known then and later."""
+    warehouse = run_load(spark, base_dir, "fct_product_sales")
+    return mart.settlement_adjustments(warehouse.table("fct_product_sales"), warehouse.table("dm_orders"))
+
+
 def settlement_amounts(spark: SparkSession, base_dir: str, rate: str = "0.25") -> DataFrame:
     """Fee and reward of every mart row at ``rate``, with a zero balance check."""
     report = WarehouseBuild(spark, base_dir).settlement_report().drop("order_processing_fee", "restaurant_reward_sum")

@@ -23,6 +23,7 @@ RANK_AMOUNTS = ["bonus_percent", "min_payment_threshold"]
 class StagingResult:
     table: DataFrame
     added: DataFrame | None
+    """Batch rows that entered the table."""
     rejects: DataFrame | None
 
 
@@ -35,7 +36,7 @@ def load_ranks(current: DataFrame | None, ranks: DataFrame) -> StagingResult:
     ranks = ranks.select(*RANK_COLUMNS)
     ok = passing_rows(ranks, ["id"], RANK_AMOUNTS, RANK_AMOUNTS)
     rejects = check_constraints(ranks, ["id"], RANK_AMOUNTS, RANK_AMOUNTS)
-    return StagingResult(upsert(current, ok, ["id"], ["id"]), None, rejects)
+    return StagingResult(upsert(current, ok, ["id"], ["id"]), ok, rejects)
 
 
 def load_bonus_users(users: DataFrame) -> StagingResult:

@@ -7,14 +7,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_docs import object_id, parse_payload, text_value
+from ledgerloom.functions.json_docs import object_id, parse_payload
 from ledgerloom.operators.constraints import check_constraints
 from ledgerloom.operators.keys import assign_surrogate_keys, first_per_key
 from ledgerloom.operators.merge import insert_if_absent, land_documents, upsert
 from ledgerloom.operators.scd2 import scd2_merge
 from ledgerloom.plans import feeds, staging
 from ledgerloom.plans.warehouse_jobs import run_load
-from ledgerloom.schemas import BONUS_TRANSACTION, USER_RANK
+from ledgerloom.schemas import BONUS_TRANSACTION
 from ledgerloom.sources import scans
 from ledgerloom.sources.tables import read_source
 
@@ -59,14 +59,7 @@ def timestamp_cursor_page(
 # ---------------------------------------------------------------- operators on real feeds
 def upsert_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each bonus user's current rank: rank events upserted on user id, last write wins."""
-    outbox = scans.distinct_ids(read_source(spark, base_dir, "outbox").where(F.col("event_type") == USER_RANK))
-    v = parse_payload(F.col("event_value"))
-    events = outbox.select(
-        F.try_variant_get(v, "$.user_id", "bigint").alias("user_id"),
-        F.try_variant_get(v, "$.rank_id", "bigint").alias("rank_id"),
-        text_value(v, "$.rank_name").alias("rank_name"),
-        F.col("id").alias("event_id"),
-    ).where(F.col("user_id").isNotNull() & F.col("rank_id").isNotNull())
+    events = feeds.rank_events(read_source(spark, base_dir, "outbox")).drop("event_ts")
     return upsert(None, events, ["user_id"], ["event_id"])
 
 

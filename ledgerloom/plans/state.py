@@ -97,13 +97,18 @@ class StateStore:
         return df.where((F.col("batch") > F.lit(after)) & (F.col("batch") <= F.lit(upto)))
 
     # cursors
-    def cursors(self, layer: str) -> dict[str, Cursor]:
-        """The latest committed cursor of every workflow of a layer (a few rows)."""
+    def commits(self, layer: str) -> DataFrame | None:
+        """Every cursor that the loads of a layer saved (None before the first)."""
         try:
-            log = self.spark.read.schema(CURSOR_SCHEMA).parquet(f"{self.root}/_cursors/{layer}")
+            return self.spark.read.schema(CURSOR_SCHEMA).parquet(f"{self.root}/_cursors/{layer}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            return None
+
+    def cursors(self, layer: str) -> dict[str, Cursor]:
+        """The latest committed cursor of every workflow of a layer (a few rows)."""
+        if (log := self.commits(layer)) is None:
             return {}
         latest = log.groupBy("workflow_key").agg(F.max_by(F.struct(*CURSOR_SCHEMA.names), "commit").alias("c")).select("c.*")
         return {r["workflow_key"]: Cursor(**r.asDict()) for r in latest.collect()}

@@ -95,6 +95,14 @@ def _later(seen: int | None, last: int) -> int:
     return last if seen is None else max(int(seen), last)
 
 
+class BatchRefused(RuntimeError):
+    """Raised in strict mode, before anything is written, by a batch with bad rows."""
+
+    def __init__(self, workflow: str, bad_rows: int):
+        super().__init__(f"{workflow}: {bad_rows} bad rows in the batch")
+        self.bad_rows = bad_rows
+
+
 class StopRequested(RuntimeError):
     """Raised on purpose between a load's data write and its cursor write."""
 
@@ -119,6 +127,7 @@ class Warehouse:
         fee_rate: str = DEFAULT_FEE_RATE,
         ranks_page_size: int | None = None,
         stream_mode: bool = False,
+        strict: bool = False,
     ):
         self.spark = spark
         self.store = StateStore(spark, root)
@@ -127,6 +136,9 @@ class Warehouse:
         # In stream mode each micro-batch is landed whole: the stream's checkpoint,
         # not a read cursor, records which source rows were consumed.
         self.stream_mode = stream_mode
+        # In strict mode a staging load writes nothing of a batch with rows that it would
+        # otherwise set aside, so the same batch fails until its source is mended.
+        self.strict = strict
         self.stop_after_data: set[str] = set()
         self._cursors: dict[str, Cursor] = {}
         self._bounds: dict[str, tuple[int, int, int]] = {}
@@ -159,8 +171,8 @@ class Warehouse:
             return None if final is None else final.unionByName(still_open)
         if commit <= 0:
             return None
-        df = self.spark.read.parquet(self.store.path(name))
-        return df.select(*mart.MART_COLUMNS)
+        # A mart without rows has no files, so its columns are declared.
+        return self.spark.read.schema(mart.MART_SCHEMA).parquet(self.store.path(name)).select(*mart.MART_COLUMNS)
 
     def _commit(
         self, workflow: str, cursor: Cursor, writes: dict[str, DataFrame], cache: list[DataFrame] | None = None
@@ -174,6 +186,10 @@ class Warehouse:
                 df.unpersist()
         self._save(workflow, cursor)
 
+    def _refuse_bad_rows(self, workflow: str, bad_rows: int) -> None:
+        if self.strict and bad_rows:
+            raise BatchRefused(workflow, bad_rows)
+
     def _save(self, workflow: str, cursor: Cursor) -> None:
         if workflow in self.stop_after_data:
             self.stop_after_data.discard(workflow)
@@ -249,6 +265,8 @@ class Warehouse:
         if not stats["n"] and (cur.commit or self.ranks_page_size is not None):
             return "empty"
         result = staging.load_ranks(self.table("stg_ranks"), batch)
+        if self.strict:
+            self._refuse_bad_rows("stg_ranks", int(stats["n"]) - result.added.count())
         rejects, earlier = result.rejects, self.table("stg_ranks_rejects")
         if earlier is not None:
             ids = batch.select(F.col("id").alias("_id")).distinct()
@@ -305,9 +323,11 @@ class Warehouse:
                 F.count(F.lit(1)).alias("n"),
                 F.max(F.struct("update_ts", "object_id")).alias("pair"),
                 F.max("seq").alias("seq"),
+                F.count_if(~F.col("is_valid")).alias("bad"),
             ).first()
             if not stats["n"] and cur.commit:
                 return "empty"
+            self._refuse_bad_rows(workflow, int(stats["bad"]))
             pair = stats["pair"]
             if pair is None or (pair["update_ts"], pair["object_id"]) < (last_ts, last_key):
                 pair = {"update_ts": last_ts, "object_id": last_key}

@@ -53,12 +53,12 @@ def full_refresh(spark: SparkSession, base_dir: str) -> Warehouse:
     return warehouse
 
 
-def run_load(spark: SparkSession, base_dir: str, workflow: str) -> Warehouse:
-    """Run one load from an empty state, after every load that it reads.
+def run_load(spark: SparkSession, base_dir: str, workflow: str, *others: str) -> Warehouse:
+    """Run one load, or several, from an empty state, after every load that they read.
 
     The returned warehouse holds the written tables, rejects and cursors.
     """
-    needed = {workflow}
+    needed = {workflow, *others}
     for later in reversed(LOAD_ORDER):
         if later in needed:
             needed.update(UPSTREAM.get(later, []))

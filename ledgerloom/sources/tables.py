@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import SOURCE_SCHEMAS
+from ledgerloom.session import new_state_dir
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -24,6 +25,17 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def write_once(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the session's shared folder and read it back.
+
+    Later steps then read the same rows however often they run, and a lost executor costs a
+    reread instead of a recomputation.
+    """
+    path = new_state_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Sources:
     """The six raw inputs of the warehouse under one folder."""
 

@@ -200,7 +200,8 @@ class Model:
             elif ts not in self.dm_timestamps:
                 self.order_rejects[r["object_id"]] = ("timestamp", rk, uk)
             else:
-                self.dm_orders[r["object_id"]] = {"status": doc["final_status"], "restaurant_key": rk, "user_key": uk, "ts": ts}
+                self.dm_orders[r["object_id"]] = {"status": doc["final_status"], "restaurant_key": rk, "user_key": uk, "ts": ts,
+                                                    "update_ts": r["update_ts"]}
 
         # facts
         self.facts, self.sales_rejects = {}, {}
@@ -234,6 +235,7 @@ class Model:
                 self.facts.setdefault((ok, pk), {
                     "count": int(values["quantity"]), "price": values["price"], "total_sum": values["product_cost"],
                     "bonus_payment": values["bonus_payment"], "bonus_grant": values["bonus_grant"],
+                    "event_ts": e["event_ts"],
                 })
 
         # mart
