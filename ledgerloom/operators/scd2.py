@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import assign_surrogate_keys, max_id
+from ledgerloom.operators.running import with_earlier_max
 from ledgerloom.schemas import OPEN_END
 
-# Changes per block when a batch is cut into blocks (see :func:`scd2_merge`).
-SEGMENT_ROWS = 2_000_000
-
 
 @dataclass
 class Scd2Result:
@@ -47,8 +44,6 @@ def scd2_merge(
     id_start: int | None = None,
     id_bounds: tuple[int, int, int] | None = None,
     cache: list | None = None,
-    segment_rows: int | None = SEGMENT_ROWS,
-    order_bounds: tuple[int, int, int] | None = None,
 ) -> Scd2Result:
     """Apply ordered changes to type-2 history.
 
@@ -65,15 +60,11 @@ def scd2_merge(
     largest existing one when ``id_col`` is given, or ``id_from_order(order)`` of the
     change that opened them (a function of the order struct) when that is unique.
 
-    Up to ``segment_rows`` changes, all window functions share one partitioning by
-    ``key``; only the versions of keys in ``changes`` are shuffled with them.  Larger
-    batches are cut into blocks of about ``segment_rows`` consecutive changes (by the
-    first order column), so that a key holding a large share of all changes is spread
-    over many tasks: each block is scanned on its own and the running values it needs
-    from earlier or later blocks come from small per-block tables.  ``order_bounds``
-    (lowest and highest first order value, row count), when known, saves one pass.  When ``cache`` is a list, the
-    ordered frame both outputs derive from is persisted and appended to it, for the
-    caller to release after writing.
+    Only the versions of keys in ``changes`` are read with them.  What a change needs from
+    the ones before it is a running maximum (see :func:`with_earlier_max`), so a key with a
+    large share of all changes is spread over many tasks.  When ``cache`` is a list, the
+    frame both outputs derive from is persisted and appended to it, for the caller to
+    release after writing.
     """
     carried = list(carried)
     attrs = tracked + carried
@@ -103,28 +94,33 @@ def scd2_merge(
         )
         closed = current.where(F.col(valid_to) != open_end())
         untouched = closed.unionByName(open_rows.join(touched.select(*key), key, "left_anti"))
-        combined = state.unionByName(batch)
+        applied_to = touched.select(*key, F.col("_last_ord").alias("_state_ord"))
+        unseen = batch.join(applied_to, key, "left").where(
+            F.col("_state_ord").isNull() | (F.col("_ord") > F.col("_state_ord"))
+        ).drop("_state_ord")
+        combined = state.unionByName(unseen)
     else:
         untouched = None
         combined = batch
 
-    tracked_struct = F.struct(*[F.col(c) for c in tracked])
-    if segment_rows is not None:
-        if order_bounds is None:
-            stats = changes.agg(
-                F.min(order_cols[0]).alias("lo"), F.max(order_cols[0]).alias("hi"), F.count(F.lit(1)).alias("n")
-            ).first()
-            order_bounds = (stats["lo"], stats["hi"], stats["n"])
-        lo, hi, n = order_bounds
-        if n and n > segment_rows:
-            width = max(1, math.ceil((int(hi) - int(lo) + 1) * segment_rows / int(n)))
-            staged, late, opened = _segmented_passes(
-                combined, key, tracked_struct, F.col("_ord").getField(order_cols[0]), int(lo), width, cache
-            )
-        else:
-            staged, late, opened = _keyed_passes(combined, key, tracked_struct, cache)
-    else:
-        staged, late, opened = _keyed_passes(combined, key, tracked_struct, cache)
+    # Applied changes never go back in time, so the last one applied before a change is the
+    # greatest by (time, order) of all before it, late ones included.
+    values = F.struct(*[F.col(c) for c in tracked])
+    staged = with_earlier_max(combined, key, ["_ord"], F.struct("_ts", "_ord", values.alias("values")), "_prev")
+    staged = staged.withColumn("_late", F.coalesce(~F.col("_is_state") & (F.col("_ts") < F.col("_prev._ts")), F.lit(False)))
+    if cache is not None:
+        staged = staged.persist()
+        cache.append(staged)
+    late = staged.where("_late").select("_row.*")
+    opens = F.col("_prev").isNull() | ~values.eqNullSafe(F.col("_prev.values"))
+    opened = staged.where(~F.col("_late") & opens).select(
+        *key, *attrs, "_ord", "_id", F.coalesce("_from", "_ts").alias("_from")
+    )
+    opened = with_earlier_max(opened, key, ["_ord"], F.col("_ord"), "_closes")
+    ends = opened.where(F.col("_closes").isNotNull()).select(*key, F.col("_closes").alias("_ord"), F.col("_from").alias("_to"))
+    newest = staged.groupBy(*key).agg(F.max(F.struct("_ts", "_ord")).alias("_newest"))
+    opened = opened.join(ends, [*key, "_ord"], "left").join(newest, key)
+
     is_open = F.col("_to").isNull()
     fresh_versions = opened.select(
         *key,
@@ -132,8 +128,8 @@ def scd2_merge(
         F.col("_from").alias(valid_from),
         F.coalesce(F.col("_to"), open_end()).alias(valid_to),
         F.col("_id"),
-        F.when(is_open, F.col("_hw_ts")).alias("_last_ts"),
-        F.when(is_open, F.col("_hw_ord")).alias("_last_ord"),
+        F.when(is_open, F.col("_newest._ts")).alias("_last_ts"),
+        F.when(is_open, F.col("_newest._ord")).alias("_last_ord"),
         F.col("_ord").getField(order_cols[0]).alias("_bucket"),
         F.col("_ord").alias("_open_ord"),
     )
@@ -156,91 +152,3 @@ def scd2_merge(
     if untouched is not None:
         fresh_versions = untouched.select(*fresh_versions.columns).unionByName(fresh_versions)
     return Scd2Result(versions=fresh_versions, late=late)
-
-
-def _mark_late(staged: DataFrame) -> DataFrame:
-    return staged.withColumn(
-        "_late", ~F.col("_is_state") & F.col("_prev_max").isNotNull() & (F.col("_ts") < F.col("_prev_max"))
-    )
-
-
-def _keep(df: DataFrame, cache: list | None) -> DataFrame:
-    if cache is None:
-        return df
-    df = df.persist()
-    cache.append(df)
-    return df
-
-
-def _opens(tracked_struct) -> F.Column:
-    return F.col("_is_state") | F.col("_prev").isNull() | ~tracked_struct.eqNullSafe(F.col("_prev"))
-
-
-def _keyed_passes(combined: DataFrame, key: list[str], tracked_struct, cache: list | None):
-    """Replay filter, late flags, change flags and version ends in one partitioning by key."""
-    by_key = Window.partitionBy(*key)
-    in_order = by_key.orderBy("_ord")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-    staged = combined.withColumn("_state_ord", F.max(F.when(F.col("_is_state"), F.col("_ord"))).over(by_key))
-    staged = staged.where(F.col("_is_state") | F.col("_state_ord").isNull() | (F.col("_ord") > F.col("_state_ord")))
-    staged = _keep(_mark_late(staged.withColumn("_prev_max", F.max("_ts").over(earlier))), cache)
-    late = staged.where("_late").select("_row.*")
-
-    applied = staged.where(~F.col("_late"))
-    applied = applied.withColumn("_prev", F.lag(tracked_struct).over(in_order))
-    applied = applied.withColumn("_opens", _opens(tracked_struct))
-    applied = applied.withColumn("_hw_ts", F.max("_ts").over(by_key)).withColumn("_hw_ord", F.max("_ord").over(by_key))
-    opened = applied.where("_opens").withColumn("_from", F.coalesce(F.col("_from"), F.col("_ts")))
-    opened = opened.withColumn("_to", F.lead("_from").over(in_order))
-    return staged, late, opened
-
-
-def _segmented_passes(
-    combined: DataFrame, key: list[str], tracked_struct, first_order, lo: int, width: int, cache: list | None
-):
-    """The same flags as :func:`_keyed_passes`, scanning blocks of changes in parallel.
-
-    A block is a range of ``width`` values of the first order column.  Each pass
-    scans every (key, block) partition on its own; what a block needs from the
-    blocks before or after it (the running maximum time, the last applied tracked
-    values, the next version start) is taken from a per-block summary table with one
-    row per (key, block), joined back on (key, block).
-    """
-    blocks = key + ["_blk"]
-    in_block = Window.partitionBy(*blocks).orderBy("_ord")
-    over_blocks = Window.partitionBy(*key).orderBy("_blk")
-    before = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    after = over_blocks.rowsBetween(1, Window.unboundedFollowing)
-
-    state_ord = combined.where("_is_state").select(*key, F.col("_ord").alias("_state_ord"))
-    staged = combined.join(state_ord, key, "left").where(
-        F.col("_is_state") | F.col("_state_ord").isNull() | (F.col("_ord") > F.col("_state_ord"))
-    )
-    staged = staged.withColumn("_blk", F.floor((first_order - F.lit(lo)) / F.lit(width)).cast("bigint"))
-
-    carried_max = staged.groupBy(*blocks).agg(F.max("_ts").alias("_bmax")).select(
-        *blocks, F.max("_bmax").over(before).alias("_carry_max")
-    )
-    staged = staged.join(carried_max, blocks, "left")
-    local_max = F.max("_ts").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    staged = _keep(_mark_late(staged.withColumn("_prev_max", F.greatest(F.col("_carry_max"), local_max))), cache)
-    late = staged.where("_late").select("_row.*")
-
-    applied = staged.where(~F.col("_late"))
-    carried_prev = applied.groupBy(*blocks).agg(F.max_by(tracked_struct, "_ord").alias("_blast")).select(
-        *blocks, F.last("_blast", ignorenulls=True).over(before).alias("_carry_prev")
-    )
-    applied = applied.join(carried_prev, blocks, "left")
-    applied = applied.withColumn("_prev", F.coalesce(F.lag(tracked_struct).over(in_block), F.col("_carry_prev")))
-    applied = applied.withColumn("_opens", _opens(tracked_struct))
-    high_water = applied.groupBy(*key).agg(F.max("_ts").alias("_hw_ts"), F.max("_ord").alias("_hw_ord"))
-
-    opened = applied.where("_opens").withColumn("_from", F.coalesce(F.col("_from"), F.col("_ts")))
-    carried_next = opened.groupBy(*blocks).agg(F.min_by("_from", "_ord").alias("_bfirst")).select(
-        *blocks, F.first("_bfirst", ignorenulls=True).over(after).alias("_carry_next")
-    )
-    opened = opened.join(carried_next, blocks, "left")
-    opened = opened.withColumn("_to", F.coalesce(F.lead("_from").over(in_block), F.col("_carry_next")))
-    opened = opened.join(high_water, key, "left")
-    return staged, late, opened

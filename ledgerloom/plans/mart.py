@@ -100,11 +100,13 @@ def settlement_report(
 
     Orders without facts do not count.  ``restaurant_name`` is the restaurant's
     current name.  With ``dates`` (a one-column frame of ``settlement_date``), only
-    those days are recomputed, which is what an incremental run upserts.
+    those days are recomputed, which is what an incremental run upserts; orders of other
+    days are left out before the facts are joined.
     """
-    joined = snowflake_join(facts, orders, restaurants, timestamps).where(F.col("order_status") == BILLED_STATUS)
+    billed = orders.where(F.col("order_status") == BILLED_STATUS)
     if dates is not None:
-        joined = joined.join(dates.select(F.col("settlement_date").alias("date")).distinct(), "date", "left_semi")
+        billed = billed.withColumn("settlement_date", F.to_date("ts")).join(dates, "settlement_date", "left_semi")
+    joined = snowflake_join(facts, billed, restaurants, timestamps)
     per_order = _per_order(joined, ["restaurant_key", "date"])
     totals = per_order.groupBy("restaurant_key", "date").agg(
         F.count(F.lit(1)).alias("orders_count"),

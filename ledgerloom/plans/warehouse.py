@@ -141,7 +141,6 @@ class Warehouse:
         self.strict = strict
         self.stop_after_data: set[str] = set()
         self._cursors: dict[str, Cursor] = {}
-        self._bounds: dict[str, tuple[int, int, int]] = {}
         self._stream_batches: dict[str, str] = {}
         self.reload_cursors()
 
@@ -362,12 +361,11 @@ class Warehouse:
         return (None if df is None else df.drop("batch")), upto
 
     def _model_cursor(self, workflow: str, batch: DataFrame, source_commit: int, id_col: str = "seq") -> Cursor | None:
-        """The cursor after ``batch`` (None when empty); keeps the batch's id bounds."""
+        """The cursor after ``batch`` (None when empty)."""
         cur = self.cursor(workflow)
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("lo"), F.max(id_col).alias("m")).first()
+        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max(id_col).alias("m")).first()
         if not stats["n"] and cur.commit:
             return None
-        self._bounds[workflow] = (int(stats["lo"] or 0), int(stats["m"] or 0), int(stats["n"]))
         last = _later(stats["m"], cur.last_id if cur.commit else INITIAL_ID_CURSOR)
         return Cursor(workflow, cur.commit + 1, last_id=last, source_commit=source_commit, rows=int(stats["n"]))
 
@@ -384,7 +382,7 @@ class Warehouse:
         if changes is None or (nxt := self._model_cursor("dm_restaurants", changes, upto)) is None:
             return "empty"
         cache: list[DataFrame] = []
-        result = model.load_dm_restaurants(self.table("dm_restaurants"), changes.drop("doc"), cache, order_bounds=self._bounds["dm_restaurants"])
+        result = model.load_dm_restaurants(self.table("dm_restaurants"), changes.drop("doc"), cache)
         self._commit("dm_restaurants", nxt, {"dm_restaurants": result.table, "dm_restaurants_rejects": result.rejects}, cache)
         return "loaded"
 

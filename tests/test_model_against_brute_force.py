@@ -116,18 +116,20 @@ def test_order_status_summary_reconciles_with_the_mart(built):
     assert sum(r.closed + r.cancelled + r.never_final + r.rejected for r in summary) == valid
 
 
-
-def test_blocked_history_equals_keyed_history(built):
-    build, _ = built
-
-    def history(df):
-        return sorted(tuple(r) for r in df.select(sorted(c for c in df.columns if not c.startswith("_"))).collect())
-
-    keyed = model.load_dm_restaurants(None, build.restaurants, segment_rows=None)
-    blocked = model.load_dm_restaurants(None, build.restaurants, segment_rows=1)
-    assert history(blocked.table) == history(keyed.table)
-    assert history(blocked.rejects) == history(keyed.rejects)
-    keyed = model.load_dm_products(None, build.menu_items, build.dm_restaurants, segment_rows=None)
-    blocked = model.load_dm_products(None, build.menu_items, build.dm_restaurants, segment_rows=1)
-    assert history(blocked.table) == history(keyed.table)
-    assert history(blocked.rejects) == history(keyed.rejects)
+def test_histories_cut_into_many_ranges(built, spark):
+    build, expected = built
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        restaurants = model.load_dm_restaurants(None, build.restaurants).table.collect()
+        products = model.load_dm_products(None, build.menu_items, build.dm_restaurants)
+        rejects = {(r.seq, r.position): r.reason for r in products.rejects.collect()}
+        products = products.table.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.restaurant_id, r.restaurant_name, r.active_from, r.active_to) for r in restaurants) == sorted(
+        (v["key"], v["name"], v["from"], v["to"]) for v in expected.dm_restaurants
+    )
+    assert sorted((r.product_id, r.product_name, r.product_price, r.active_from, r.active_to) for r in products) == sorted(
+        (p["product_id"], p["name"], p["price"], p["from"], p["to"]) for p in expected.dm_products
+    )
+    assert rejects == expected.product_rejects

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_docs import canonical_json, money_or_zero, parse_payload, quantity_or_zero, text_or_default
+from ledgerloom.functions.json_docs import canonical_json, money_or_zero, money_value, object_id, parse_payload, quantity_or_zero, text_or_default
 from ledgerloom.functions.timestamps import parse_order_timestamp
 from ledgerloom.operators.constraints import check_constraints
 from ledgerloom.operators.keys import assign_surrogate_keys, first_per_key
@@ -171,25 +171,49 @@ def test_reward_can_be_negative(spark):
     assert row.order_processing_fee == Decimal(25) and row.restaurant_reward_sum == Decimal(-15)
 
 
-def test_scd2_blocks_give_the_same_history_as_one_window(spark):
+def test_scd2_history_in_many_ranges_and_two_batches(spark):
     rows = [("k", n, t(h), s) for s, (n, h) in enumerate(
         [("A", 1), ("B", 2), ("B", 3), ("A", 3), ("C", 1), ("D", 5), ("D", 6), ("E", 4), ("F", 7), ("F", 7), ("G", 7)], 1)]
     rows += [("j", "X", t(1), 20), ("j", "Y", t(1), 21), ("j", "Y", t(0), 22)]
     changes = spark.createDataFrame(rows, "k string, name string, ts timestamp_ntz, seq long")
-
-    def run(current, part, segment_rows):
-        return scd2_merge(current, part, ["k"], ["name"], "ts", ["seq"], id_col="id",
-                          id_from_order=lambda o: o["seq"], segment_rows=segment_rows)
-
-    keyed = run(None, changes, None)
-    blocked = run(None, changes, 1)
-    assert _versions(blocked) == _versions(keyed)
-    assert sorted(r.seq for r in blocked.late.collect()) == sorted(r.seq for r in keyed.late.collect())
-    state = run(None, changes.where("seq <= 4"), 1).versions.checkpoint()
-    rest = run(state, changes, 1)
-    assert sorted((r.k, r.name, r.valid_from, r.valid_to, r.id) for r in rest.versions.collect()) == sorted(
-        (r.k, r.name, r.valid_from, r.valid_to, r.id) for r in keyed.versions.collect()
-    )
+    versions, newest, want_late = {}, {}, []
+    for k, name, ts, seq in rows:
+        if k in newest and ts < newest[k]:
+            want_late.append(seq)
+            continue
+        newest[k] = ts
+        own = versions.setdefault(k, [])
+        if not own or own[-1][1] != name:
+            if own:
+                own[-1][3] = ts
+            own.append([k, name, ts, dt.datetime(2099, 12, 31), seq])
+    want = sorted(tuple(v) for own in versions.values() for v in own)
+
+    def run(current, part):
+        return scd2_merge(current, part, ["k"], ["name"], "ts", ["seq"], id_col="id", id_from_order=lambda o: o["seq"])
+
+    def history(result):
+        return sorted((r.k, r.name, r.valid_from, r.valid_to, r.id) for r in result.versions.collect())
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        once = run(None, changes)
+        assert history(once) == want
+        assert sorted(r.seq for r in once.late.collect()) == want_late
+        state = run(None, changes.where("seq <= 4")).versions.checkpoint()
+        assert history(run(state, changes)) == want
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_numbers_with_an_exponent_are_read_exactly(spark):
+    texts = ['{"id": 1e2, "m": 1.2345e1, "s": "x,1e2,\\"y: 1e3"}', '{"id": 100, "m": 12.345, "s": "x,1e2,\\"y: 1e3"}']
+    v = parse_payload(F.col("doc"))
+    rows = spark.createDataFrame([(t,) for t in texts], "doc string").select(
+        object_id(v, "$.id"), money_value(v, "$.m"), F.to_json(v)
+    ).collect()
+    assert rows[0] == rows[1]
+    assert rows[0][:2] == ("100", Decimal("12.34500"))
 
 
 @pytest.mark.parametrize("text", ['{"a":1} {"b":2}', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1}]', "[1]", "7", "", "{"])

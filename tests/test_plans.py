@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from ledgerloom.plans import feed_jobs, staging_jobs
+from ledgerloom.plans import feed_jobs, mart, staging_jobs
 from ledgerloom.plans.build import WarehouseBuild
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -21,6 +21,18 @@ def test_settlement_report_plan_is_jvm_only_and_has_no_cross_joins(spark, small_
         assert node not in plan
 
 
+def test_a_mart_update_leaves_out_other_days_before_it_joins_facts(spark, small_dir):
+    build = WarehouseBuild(spark, small_dir, materialize=False)
+    days = spark.range(3).selectExpr("date_add(date'2025-03-01', cast(id AS int)) AS settlement_date")
+    report = mart.settlement_report(build.fct_product_sales, build.dm_orders, build.dm_restaurants, build.dm_timestamps, dates=days)
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = {
+        "days": min(line.index("Join LeftSemi") for line in plan if "Join LeftSemi" in line and "settlement_date" in line),
+        "facts": min(line.index("Join Inner") for line in plan if "Join Inner" in line and "(order_id" in line),
+    }
+    assert depth["days"] > depth["facts"]
+
+
 def test_cursor_predicates_reach_the_parquet_scan(spark, small_dir):
     plan = plan_text(staging_jobs.timestamp_cursor_page(spark, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
@@ -37,7 +49,7 @@ def _scan_columns(df) -> list[str]:
 
 
 def test_unused_columns_are_not_read(spark, small_dir):
-    assert _scan_columns(staging_jobs.stg_bonus_users(spark, small_dir)) == ["order_user_id"]
+    assert _scan_columns(staging_jobs.assign_surrogate_keys_job(spark, small_dir)) == ["object_id", "seq"]
     assert _scan_columns(feed_jobs.new_keys(spark, small_dir)) == ["object_id", "update_ts"]
 
 

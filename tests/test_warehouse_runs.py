@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import model_jobs, staging_jobs, warehouse_jobs
+from ledgerloom.plans.mart import MART_COLUMNS
 from ledgerloom.plans.warehouse import LOAD_ORDER, Warehouse
 from ledgerloom.session import new_state_dir
 from ledgerloom.streaming import stream_jobs
@@ -117,6 +118,8 @@ def test_a_load_over_empty_sources_writes_empty_tables(spark, small_dir):
     assert set(report.status.values()) == {"loaded"}, report.errors
     assert warehouse.table("fct_product_sales").count() == 0
     assert warehouse.table("fct_product_sales_rejects").count() == 0
+    assert warehouse.table("settlement_report").count() == 0
+    assert warehouse.table("settlement_report").columns == MART_COLUMNS
 
 
 def test_rejects_of_two_runs_equal_those_of_one_and_idle_runs_commit_nothing(spark, small_dir, scratch_dir):
