@@ -11,6 +11,7 @@ from ledgerloom.llm import (
     html_text,
     mixing,
     repeated_passages,
+    subwords,
     token_shards,
     top_k_search,
     toxicity,
@@ -87,3 +88,10 @@ def passages_cut(spark: SparkSession, base_dir: str) -> DataFrame:
 def boilerplate_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without the lines that many sources share."""
     return boilerplate_lines.remove_boilerplate(read_source(spark, base_dir, "documents"))
+
+
+def subword_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count and digests of every document's ids and of the text they decode to."""
+    encoded = subwords.encode_texts(read_source(spark, base_dir, "documents"))
+    decoded = subwords.with_decoded_text(encoded.withColumn("ids_sha256", F.sha2("ids", 256)))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
