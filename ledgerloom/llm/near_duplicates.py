@@ -13,9 +13,9 @@ the one to keep.
 4. The packed bits estimate each candidate pair's similarity; clear misses go.
 5. What is left is confirmed on the full shingle sets, read again from the texts.
 6. Members of a crowded band that are not in their hub's group by then are compared with
-   all its members outside their own group.  Texts that share too few shingles with the
-   rest to be similar to any are left out first, so pages that only have a frame in common
-   do not meet in pairs.
+   those that changed the same shingles of the hub's text.  Similar texts must have many
+   changes in common, so joining the rarest ones misses no link, and texts that each
+   changed something else never meet.
 """
 
 from __future__ import annotations
@@ -182,39 +182,76 @@ def _perhaps_similar(pairs: DataFrame, bits: DataFrame, similarity: float) -> Da
     )
 
 
-def _enough_shared(repeated: np.ndarray, similarity: float):
-    """Ids of the sets of which a share of ``similarity`` may be in the bitmap ``repeated``."""
-    percent = round(100 * similarity)
+def _missed_by_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
+    """Candidate pairs of crowded bands with a member outside its hub's group; None if there is none.
+
+    A text is described by its changes, the shingles that only it or only its hub has.  Let
+    d be their number, n the size of its set, r = (1 - similarity) / (1 + similarity) and
+    t = d - r * n.  Two similar texts have at least (t + t') / 2 changes in common, and at
+    least one if one of them is not similar to the hub.  With changes ordered from rare to
+    common, their first common one then stands among the first d - (t + t') / 2 + 1 of each.
+    Only these are joined, for every class of t' that a similar text can have.
+    """
+    crowded = members.where(F.col("members") > SMALL_BUCKET).select("id", "hub").distinct()
+    group_of = groups.select(F.col("node").alias("id"), F.col("component").alias("own"))
+    hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hubs"))
+    placed = materialize(
+        crowded.join(group_of, "id", "left").join(hub_group, "hub", "left").select(
+            "id", "hub", F.coalesce("own", "id").alias("own"), (F.coalesce("own", "id") != F.coalesce("hubs", "hub")).alias("outside")
+        ),
+        "placed",
+    )
+    families = placed.where("outside").select("hub").distinct()
+    if families.isEmpty():
+        return None
+    r = (1 - similarity) / (1 + similarity)
+    changes = (
+        placed.join(families, "hub", "left_semi")
+        .join(sets.select("id", F.col("shingles").alias("mine")), "id")
+        .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hubs")), "hub")
+        .withColumn("changes", F.concat(F.array_except("mine", "hubs"), F.array_except("hubs", "mine")))
+        .select("id", "hub", "own", "outside", F.size("mine").alias("n"), F.size("changes").alias("d"),
+                F.greatest(F.size("hubs") / 16, F.lit(0.5)).alias("width"), F.explode("changes").alias("change"))
+    )
+    changes = materialize(changes, "changes")
+    common = changes.groupBy("hub", "change").agg(F.count("*").alias("uses")).where("uses > 1")
+    rare_first = Window.partitionBy("hub", "id").orderBy(F.coalesce("uses", F.lit(1)), "change")
+    t = F.col("d") - r * F.col("n")
+    # A similar text's t differs by at most twice r times the larger set; half a change is slack for rounding.
+    lowest = F.floor((t - 2 * r * F.col("n") / similarity - 0.5) / F.col("width"))
+    highest = F.floor(F.least(t + 2 * r * F.col("n"), 2 * (F.col("d") - F.col("place") + 1) - t) / F.col("width") + 0.001)
+    keys = materialize(
+        changes.join(common, ["hub", "change"], "left")
+        .withColumn("place", F.row_number().over(rare_first))
+        .where("uses > 1")
+        .withColumn("size_class", F.floor(t / F.col("width")))
+        .where(lowest <= highest)
+        .select("id", "hub", "own", "outside", "change", "size_class", F.explode(F.sequence(lowest, highest)).alias("other_class")),
+        "change-keys",
+    )
+    asking = keys.where("outside").drop("outside")
+    asked = keys.select(
+        F.col("id").alias("other"), F.col("own").alias("others"), "hub", "change",
+        F.col("size_class").alias("other_class"), F.col("other_class").alias("size_class"),
+    )
+    return _pairs(asking.join(asked, ["hub", "change", "size_class", "other_class"]).where("own <> others").select("id", "other"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = (np.asarray(s.values).view(np.uint64) for s in batch["shingles"])
-            keep = [100 * int(may_contain(repeated, s).sum()) >= percent * len(s) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch["id"].filter(pa.array(keep, pa.bool_()))], names=["id"])
 
-    return run
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after further links, which mostly join few of them."""
+    if links.isEmpty():
+        return groups
 
+    def end(c: str) -> DataFrame:
+        return groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
 
-def _missed_by_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """Pairs of crowded bands that lie in different groups, but for those of the hub's group; None if there are none."""
-    crowded = members.where(F.col("members") > SMALL_BUCKET)
-    group_of = groups.select(F.col("node").alias("id"), "component")
-    hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    placed = (
-        crowded.join(group_of, "id", "left")
-        .join(hub_group, "hub", "left")
-        .select("id", "band", F.coalesce("component", "id").alias("own"), F.coalesce("hub_component", "hub").alias("hubs"))
+    between = links.join(end("a"), "a", "left").join(end("b"), "b", "left").select(
+        F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")
     )
-    outside = materialize(placed.where("own <> hubs").select("id", "band", "own"), "outside")
-    if outside.isEmpty():
-        return None
-    met = materialize(placed.join(outside.select("band").distinct(), "band", "left_semi").select("id", "band", "own"), "met")
-    # A text shares at least ``similarity`` of its own shingles with any text similar to it.
-    theirs = sets.join(met.select("id").distinct(), "id", "left_semi")
-    repeated = theirs.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    able = materialize(theirs.mapInArrow(_enough_shared(bitmap_of(repeated, F.col("shingle")), similarity), "id long"), "able")
-    others = met.join(able, "id", "left_semi").select(F.col("id").alias("other"), "band", F.col("own").alias("others"))
-    return _pairs(outside.join(able, "id", "left_semi").join(others, "band").where("own <> others").select("id", "other"))
+    merged = materialize(connected_components(between), "merged")
+    moved = merged.select(F.col("node").alias("component"), F.col("component").alias("_joined"))
+    kept = groups.join(moved, "component", "left").select("node", F.coalesce("_joined", "component").alias("component"))
+    return materialize(kept.unionByName(merged.join(groups, "node", "left_anti")), "groups")
 
 
 def near_duplicates(
@@ -268,12 +305,11 @@ def near_duplicates(
         .join(side("b"), "b", "left")
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
     )
-    links = materialize(links.unionByName(_confirmed(apart, sets, similarity)), "confirmed")
-    groups = materialize(connected_components(links), "groups")
+    groups = _joined_groups(groups, materialize(_confirmed(apart, sets, similarity), "confirmed"))
     missed = _missed_by_hubs(members, groups, sets, similarity)
     if missed is not None:
-        links = links.unionByName(_confirmed(_perhaps_similar(missed, bits, similarity), sets, similarity))
-        groups = connected_components(links)
+        alike = _perhaps_similar(missed, bits, similarity)
+        groups = _joined_groups(groups, materialize(_confirmed(alike, sets, similarity), "confirmed"))
     labels = classes.join(groups, classes["class_id"] == groups["node"], "left").select(
         "digest", F.coalesce("component", "class_id").alias("component_id")
     )
