@@ -64,7 +64,7 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
 
 def _encode(vocabulary: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, pack = load_tokenizer(vocabulary), zstandard.ZstdCompressor(level=3)
+        tokenizer = load_tokenizer(vocabulary)
         end = tokenizer.n_vocab  # the first id that the vocabulary leaves free
         kind = np.uint16 if end < 1 << 16 else np.uint32
         part, at = TaskContext.get().partitionId(), 0
@@ -75,7 +75,7 @@ def _encode(vocabulary: bytes):
                     ids = np.append(tokenizer.encode_to_numpy(text, disallowed_special=()) if text else [], end).astype(kind)
                     starts.append(at)
                     sizes.append(len(ids))
-                    blobs.append(pack.compress(ids.tobytes()))
+                    blobs.append(ids.tobytes())
                     at += len(ids)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], pa.array([part] * len(sizes), pa.int32()), pa.array(starts, pa.int64()),
@@ -90,19 +90,18 @@ def _place(length: int, sequences: int, key: int, width: int):
     """Cut documents at sequence borders and give each piece its sequence's slot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack, unpack = zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             docs, slots, places, counts, blobs = [], [], [], [], []
             for doc, start, n, blob in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "n_tokens", "ids")), strict=True):
                 first, last = start // length, (start + n - 1) // length
                 cuts = [max(start, s * length) - start for s in range(first, last + 1)] + [n]
                 slots += permute(np.arange(first, last + 1), sequences, key).tolist()
-                data = unpack.decompress(blob) if last > first else b""
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     docs.append(doc)
                     places.append((start + a) % length)
                     counts.append(b - a)
-                    blobs.append(pack.compress(data[a * width : b * width]) if last > first else blob)
+                    blobs.append(pack.compress(blob[a * width : b * width]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(slots, pa.int64()), pa.array(places, pa.int32()),
                  pa.array(counts, pa.int32()), pa.array(blobs, pa.binary())],
@@ -177,6 +176,7 @@ def write_token_shards(
             _encode(vocabulary), "doc_id long, part int, start long, n_tokens long, ids binary"
         ),
         "tokens",
+        compression="zstd",  # ids of many documents compress better together than one by one
     )
     # Documents are numbered task by task: one row per task says where its ids begin.
     sums = tokens.groupBy("part").agg(F.sum("n_tokens").alias("sum"))
