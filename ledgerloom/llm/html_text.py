@@ -7,7 +7,8 @@ renderer walks the tree and keeps block spacing, list markers and aligned table
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -45,8 +46,8 @@ ENDS = {
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
 } | dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}, {"table"}))
 CLOSES_PARAGRAPH = frozenset(BLOCKS) - {"option", "select", "optgroup", "body", "html"}
-#: Deeper elements join this level, as in browsers; their text stays.
-DEEPEST = 200
+#: Spans beyond these count as these, as in browsers.
+WIDEST_SPAN, TALLEST_SPAN = 1000, 65534
 #: Wider columns are not padded.
 WIDEST_COLUMN = 60
 
@@ -66,22 +67,40 @@ class Node:
         return ("=" in a and bool(HIDDEN_STYLE.search(a))) or ("idden" in a.lower() and bool(HIDDEN_ATTRIBUTE.search(re.sub(QUOTED, "=", a))))
 
 
-def _end(stack: list[Node], ends: set[str], stops: set[str]) -> None:
+class OpenElements(list):
+    """The path from the root to where the next node goes, with a count of its tags."""
+
+    def __init__(self, root: Node):
+        super().__init__([root])
+        self.count = Counter()
+
+    def push(self, node: Node) -> None:
+        self.append(node)
+        self.count[node.tag] += 1
+
+    def close(self, i: int) -> None:
+        self.count.subtract(node.tag for node in self[i:])
+        del self[i:]
+
+
+def _end(stack: OpenElements, ends: set[str], stops: set[str]) -> None:
     """Close the outermost open element of ``ends`` below the nearest of ``stops``."""
     found = None
+    if not any(stack.count[tag] for tag in ends):
+        return
     for i in range(len(stack) - 1, 0, -1):
         if stack[i].tag in stops:
             break
         if stack[i].tag in ends:
             found = i
     if found:
-        del stack[found:]
+        stack.close(found)
 
 
 def parse(page: str) -> Node:
     """Build the element tree of a page, however broken."""
     root = Node("html")
-    stack, at, lower = [root], 0, None
+    stack, at, lower = OpenElements(root), 0, None
     while match := MARKUP.search(page, at):
         if match.start() > at:
             stack[-1].children.append(unescape(page[at : match.start()]))
@@ -96,9 +115,9 @@ def parse(page: str) -> Node:
                     stack[-1].children.append(Node("br"))
                 continue
             stops = set() if tag == "table" else {"table"} if tag in ENDS else {"table", "td", "th"} - {tag}
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if stack.count[tag] else ():
                 if stack[i].tag == tag:
-                    del stack[i:]
+                    stack.close(i)
                     break
                 if stack[i].tag in stops:
                     break
@@ -113,7 +132,7 @@ def parse(page: str) -> Node:
         if tag in ("td", "th") and next((n.tag for n in reversed(stack) if n.tag in ("tr", "table")), "") == "table":
             row = Node("tr")
             stack[-1].children.append(row)
-            stack.append(row)
+            stack.push(row)
         node = Node(tag, attributes)
         stack[-1].children.append(node)
         if tag in RAW:
@@ -123,8 +142,8 @@ def parse(page: str) -> Node:
             node.children.append(unescape(page[at:end]) if tag in ("textarea", "title") else page[at:end])
             close = page.find(">", end)
             at = len(page) if close < 0 else close + 1
-        elif tag not in VOID and len(stack) < DEEPEST:
-            stack.append(node)
+        elif tag not in VOID:
+            stack.push(node)
     stack[-1].children.append(unescape(page[at:]))
     return root
 
@@ -158,58 +177,106 @@ class Canvas:
         self.gap = max(self.gap, gap)
 
 
-def _inside(node: Node, preformatted: bool = False) -> list[str]:
+#: Drawing yields the drawing of what is inside and gets its result back, so that no page is too deep.
+Drawing = Generator["Drawing", list[str] | None, list[str] | None]
+
+
+def _drawn(drawing: Drawing) -> list[str]:
+    """Run a drawing and all those it yields."""
+    waiting, result = [drawing], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
+def _inside(node: Node, preformatted: bool = False) -> Drawing:
     canvas = Canvas()
     for child in node.children:
-        _draw(child, canvas, preformatted)
+        yield _draw(child, canvas, preformatted)
     canvas.end_line()
     return canvas.lines
 
 
-def _draw_list(node: Node, canvas: Canvas) -> None:
-    start = re.search(r"\bstart\s*=\s*[\"']?(-?\d{1,9})", node.attributes)
-    number = int(start[1]) if start else 1
+def _number(node: Node, name: str, default: int) -> int:
+    """A whole number among an element's attributes."""
+    found = re.search(rf"\b{name}\s*=\s*[\"']?\s*(-?\d{{1,9}})", node.attributes, re.I)
+    return int(found[1]) if found else default
+
+
+def _draw_list(node: Node, canvas: Canvas) -> Drawing:
+    number = _number(node, "start", 1)
     for child in node.children:
         if isinstance(child, Node) and child.tag == "li" and not child.hidden():
             mark = f"{number}. " if node.tag == "ol" else "- "
             number += 1
-            lines = _inside(child) or [""]
+            lines = (yield _inside(child)) or [""]
             canvas.block(0)
             canvas.add([(mark + lines[0]).rstrip(), *(" " * len(mark) + line if line else "" for line in lines[1:])])
         else:
-            _draw(child, canvas, False)
+            yield _draw(child, canvas, False)
 
 
-def _draw_table(node: Node, canvas: Canvas) -> None:
-    rows: list[list[list[str]]] = []
+def _rows(node: Node, canvas: Canvas, rows: list[list[Node]]) -> Drawing:
+    """Gather a table's rows of cells and draw all else before it."""
+    for child in node.children:
+        if isinstance(child, str) or child.tag not in ("tbody", "thead", "tfoot", "tr"):
+            yield _draw(child, canvas, False)
+        elif child.hidden():
+            continue
+        elif child.tag == "tr":
+            rows.append([c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th")])
+            for other in child.children:
+                if isinstance(other, str) or other.tag not in ("td", "th"):
+                    yield _draw(other, canvas, False)
+        else:
+            yield _rows(child, canvas, rows)
 
-    def gather(parent: Node) -> None:
-        for child in parent.children:
-            if isinstance(child, str) or child.tag not in ("tbody", "thead", "tfoot", "tr"):
-                _draw(child, canvas, False)
-            elif child.hidden():
-                continue
-            elif child.tag == "tr":
-                cells = [c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th")]
-                for other in child.children:
-                    if other not in cells:
-                        _draw(other, canvas, False)
-                rows.append([[] if c.hidden() else _inside(c) for c in cells])
-            else:
-                gather(child)
-
-    gather(node)
+
+def _draw_table(node: Node, canvas: Canvas) -> Drawing:
+    """Draw rows of cells in aligned columns.
+
+    A cell that spans columns starts at its first one; one that spans rows keeps its columns free below it.
+    """
+    rows: list[list[Node]] = []
+    yield _rows(node, canvas, rows)
     canvas.end_line()
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(line) for row in rows if c < len(row) for line in row[c]), default=0) for c in range(columns)]
-    widths = [w if w <= WIDEST_COLUMN else 0 for w in widths]
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    taken: dict[int, int] = {}  # column -> rows below that a cell from above still covers
+    widths: Counter = Counter()
     for row in rows:
-        for i in range(max(map(len, row), default=0)):
-            line = "  ".join((cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(row, widths))
+        column, cells, below = 0, [], {}
+        for cell in row:
+            while taken.get(column):
+                column += 1
+            span = min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
+            height = min(max(_number(cell, "rowspan", 1), 1), TALLEST_SPAN)
+            lines = [] if cell.hidden() else (yield _inside(cell))
+            cells.append((column, span, lines))
+            if height > 1:
+                below.update(dict.fromkeys(range(column, column + span), height - 1))
+            if span == 1:
+                widths[column] = max(widths[column], *map(len, lines), 0)
+            column += span
+        taken = {c: n - 1 for c, n in taken.items() if n > 1} | below
+        placed.append(cells)
+    widths = Counter({c: w for c, w in widths.items() if w <= WIDEST_COLUMN})
+    for cells in placed:
+        for i in range(max((len(lines) for _, _, lines in cells), default=0)):
+            line, column = "", 0
+            for start, span, lines in cells:
+                line += "".join(" " * (widths[c] + 2) for c in range(column, start))
+                width = sum(widths[c] + 2 for c in range(start, start + span)) - 2
+                line += (lines[i] if i < len(lines) else "").ljust(width) + "  "
+                column = start + span
             canvas.add([line.rstrip()])
 
 
-def _draw(node: Node | str, canvas: Canvas, preformatted: bool) -> None:
+def _draw(node: Node | str, canvas: Canvas, preformatted: bool) -> Drawing:
     if isinstance(node, str):
         if preformatted:
             first, *rest = node.split("\n")
@@ -231,12 +298,12 @@ def _draw(node: Node | str, canvas: Canvas, preformatted: bool) -> None:
     if gap is not None:
         canvas.block(gap)
     if tag in ("ul", "ol", "menu"):
-        _draw_list(node, canvas)
+        yield _draw_list(node, canvas)
     elif tag == "table":
-        _draw_table(node, canvas)
+        yield _draw_table(node, canvas)
     else:
         for child in node.children:
-            _draw(child, canvas, preformatted or tag in ("pre", "textarea"))
+            yield _draw(child, canvas, preformatted or tag in ("pre", "textarea"))
     if gap is not None:
         canvas.block(gap)
 
@@ -244,7 +311,7 @@ def _draw(node: Node | str, canvas: Canvas, preformatted: bool) -> None:
 def page_text(page: str) -> str:
     """All visible text of a page."""
     root = parse(page)
-    return "" if root.hidden() else "\n".join(_inside(root)).strip("\n")
+    return "" if root.hidden() else "\n".join(_drawn(_inside(root))).strip("\n")
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -25,6 +25,10 @@ from ledgerloom.llm import html_text, top_k_search, warc
         ("1 < 2 and 3 > 2", "1 < 2 and 3 > 2"),
         ("", ""),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<div>" * 250 + "<div hidden>no<b>no</b></div>" + "</div>" * 250 + "yes", "yes"),
+        ("<ul><li>" * 1000 + "<table><td>deep", "- " * 1000 + "deep"),
+        ("<table><tr><td colspan=2>head<td>c<tr><td>aa<td>bbb<td>d</table>", "head     c\naa  bbb  d"),
+        ("<table><tr><td rowspan='2'>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
         ("<a title='1 > 2'>link</a> <img alt=\"x", "link <img alt=\"x"),
         ('<a href="x"">seen</a><p>more</p><script>var t="</p>";</script>', "seen\n\nmore"),
         ("<p title=it's>one</p><p>don't</p>", "one\n\ndon't"),

@@ -176,7 +176,7 @@ def test_token_shards_give_back_every_text(docs, rows, empty, scratch_dir):
             stream[r.slot] = np.frombuffer(file.read(128), np.uint16)
     numbers = token_shards.permute(np.arange(len(got)), len(got), key=1)
     ids = np.concatenate([stream[s] for s in numbers])
-    tokenizer = token_shards.load_tokenizer(Path(token_shards.VOCABULARY).read_bytes())
+    tokenizer = token_shards.load_tokenizer(Path(token_shards.default_vocabulary()).read_bytes())
     end = tokenizer.n_vocab
     texts = [tokenizer.decode(t.tolist()) for t in np.split(ids, np.flatnonzero(ids == end) + 1) for t in [t[t != end]]]
     assert Counter(t for t in texts if t) == Counter(r[1] for r in rows if r[1])
