@@ -96,18 +96,18 @@ def _place(length: int, sequences: int, key: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            docs, slots, places, counts, blobs = [], [], [], [], []
+            docs, held, places, counts, blobs = [], [], [], [], []
             for doc, start, n, blob in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "n_tokens", "ids")), strict=True):
                 first, last = start // length, (start + n - 1) // length
                 cuts = [max(start, s * length) - start for s in range(first, last + 1)] + [n]
-                slots += permute(np.arange(first, last + 1), sequences, key).tolist()
+                held += range(first, last + 1)
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     docs.append(doc)
                     places.append((start + a) % length)
                     counts.append(b - a)
                     blobs.append(pack.compress(blob[a * width : b * width]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(slots, pa.int64()), pa.array(places, pa.int32()),
+                [pa.array(docs, pa.int64()), pa.array(permute(np.array(held, np.int64), sequences, key)), pa.array(places, pa.int32()),
                  pa.array(counts, pa.int32()), pa.array(blobs, pa.binary())],
                 names=["doc_id", "slot", "place", "n_tokens", "ids"],
             )
