@@ -4,7 +4,8 @@ A chunk ends where a gear rolling hash over the last 16 bytes is the smallest of
 so text inserted before a passage does not move the passage's own chunk borders, and
 every window of a passage holds one.  Chunks are compared by
 digest over the whole corpus; the first document that holds a chunk keeps it.  Runs of
-neighbouring repeated chunks that together are long enough are cut from later documents.
+neighbouring repeated chunks are extended, byte by byte, as far as the text around them is
+also the same in the first document, and are cut from later documents if long enough.
 """
 
 from __future__ import annotations
@@ -22,9 +23,16 @@ from ledgerloom.llm.words import mix, span_hashes, text_pieces
 
 #: Bytes that a chunk border depends on, and the width of the windows that each have a border.
 HASHED_BYTES = 16
-WINDOW = 32
-#: The least length of a repeated run that is cut.
+WINDOW = 64
+#: The least length of a repeated passage that is cut.
 LEAST_BYTES = 120
+#: Passages of this length are found wherever they stand: their first and last borders leave
+#: at least ``LEAST_INNER`` bytes between them.  ``EDGE_BYTES`` is how far a run may grow at either end.
+CERTAIN_BYTES = 200
+EDGE_BYTES = 3 * WINDOW
+LEAST_INNER = CERTAIN_BYTES - 2 * WINDOW - HASHED_BYTES
+#: Shorter chunks also repeat by chance, so their first place says little about the text around them.
+TELLING_BYTES = 16
 
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
@@ -45,13 +53,13 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # Never inside a character: the next byte must not continue one.
     rolling[:-1][data[1:] & 0xC0 == 0x80] = 0xFFFF
     least = rolling.copy()
-    for n in (1, 2, 4, 8, 16):
+    for n in (1, 2, 4, 8, 16, 32):
         least[:-n] = np.minimum(least[:-n], least[n:])
     # Windows that reach into another document, by their bytes or those hashed, choose nothing.
     for i in range(1 - WINDOW, HASHED_BYTES - 1):
         at = offsets + i
         least[at[(at >= 0) & (at < len(data))]] = 0
-    for n in (1, 2, 4, 8, 16):
+    for n in (1, 2, 4, 8, 16, 32):
         least[n:] = np.maximum(least[n:], least[:-n])
     ends = (rolling == least) & (rolling < 0xFFFF)
     # A run of one character is not cut up.
@@ -77,8 +85,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _perhaps_repeated(repeated: np.ndarray):
-    """The chunks whose digest may be in the bitmap, with their place in the document."""
+def _in_long_runs(repeated: np.ndarray):
+    """The chunks whose digest may be in the bitmap, where such chunks touch over ``LEAST_INNER`` bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,48 +97,131 @@ def _perhaps_repeated(repeated: np.ndarray):
             ends = np.cumsum(lengths, dtype=np.int64)
             before = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))[:-1]]
             keep = np.flatnonzero(may_contain(repeated, values.view(np.uint64)))
+            # A new stretch begins after a chunk left out and with each row.
+            new = np.ones(len(keep), bool)
+            new[1:] = (np.diff(keep) > 1) | (np.diff(rows[keep]) > 0)
+            stretch = np.cumsum(new) - 1
+            keep = keep[np.bincount(stretch, lengths[keep])[stretch] >= LEAST_INNER] if len(keep) else keep
             rows, ends = rows[keep], ends[keep] - before[rows[keep]]
+            taken = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
-                [batch["row"].take(pa.array(rows)), pa.array(values[keep]), pa.array(ends - lengths[keep]), pa.array(ends)],
-                names=["row", "digest", "start", "end"],
+                [batch["row"].take(taken), batch["doc_id"].take(taken), pa.array(values[keep]), pa.array(ends - lengths[keep]), pa.array(ends)],
+                names=["row", "doc_id", "digest", "start", "end"],
             )
 
     return run
 
 
-def repeated_runs(places: list[dict], doc_id: int, row: int) -> list[tuple[int, int]]:
-    """Runs of touching chunks that stand earlier in the corpus, if long enough.
+def repeated_runs(places: list[dict], row: int) -> list[dict]:
+    """Runs of touching chunks that stand earlier in the corpus.
 
-    ``places`` are the row's repeated chunks in text order.  Where rows share the id that
-    keeps a chunk, ``first_row`` says which of them does.
+    ``places`` are the row's shared chunks in text order, each with the ``first`` place that holds it.
+    A run lies between its outermost telling chunks, ``head`` and ``tail``, or its longest where none is:
+    (size, first row, how far the text lies further on there).
     """
-    runs, seen = [], set()
+    runs = []
     for p in places:
-        if p["first"] == doc_id and p["first_row"] in (None, row) and p["digest"] not in seen:
-            seen.add(p["digest"])
+        first = p["first"]
+        if first["row"] == row and first["start"] == p["start"]:
             continue
-        if runs and runs[-1][1] == p["start"]:
-            runs[-1] = (runs[-1][0], p["end"])
+        size = p["end"] - p["start"]
+        chunk = (size, first["row"], first["start"] - p["start"])
+        if not runs or runs[-1]["until"] != p["start"]:
+            runs.append({"since": p["start"], "head": (0,), "tail": (0,), "keepers": set()})
+        run = runs[-1]
+        run["until"] = p["end"]
+        run["keepers"].add(first["doc_id"])
+        if run["head"][0] < min(size, TELLING_BYTES):
+            run.update(head=chunk, start=p["start"])
+        if size >= min(run["tail"][0], TELLING_BYTES):
+            run.update(tail=chunk, end=p["end"])
+    return [r for r in runs if r["until"] - r["since"] >= LEAST_INNER]
+
+
+EDGE_COLUMNS = "row long, start long, end long, is_head boolean, keepers array<long>, first_row long, at long"
+
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both ends of every run, with the same place in the first document."""
+    kinds = [pa.int64()] * 3 + [pa.bool_(), pa.list_(pa.int64()), pa.int64(), pa.int64()]
+    names = [c.split()[0] for c in EDGE_COLUMNS.split(", ")]
+    for batch in batches:
+        found = []
+        for row, places in zip(batch["row"].to_pylist(), batch["places"].to_pylist(), strict=True):
+            for r in repeated_runs(places, row):
+                span, keepers = (row, r["start"], r["end"]), sorted(r["keepers"])
+                (_, head_row, head_shift), (_, tail_row, tail_shift) = r["head"], r["tail"]
+                found.append((*span, True, keepers, head_row, max(0, r["start"] + head_shift)))
+                found.append((*span, False, None, tail_row, r["end"] + tail_shift))
+        columns = zip(*found, strict=True) if found else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes before or after each place asked for."""
+    for batch in batches:
+        out = {"first_row": [], "at": [], "is_head": [], "around": []}
+        for row, text, asked in zip(*(batch[c].to_pylist() for c in ("first_row", "text", "asked")), strict=True):
+            data = text.encode()
+            for place in asked:
+                at = place["at"]
+                around = data[max(0, at - EDGE_BYTES) : at] if place["is_head"] else data[at : at + EDGE_BYTES]
+                for column, value in zip(out.values(), (row, at, place["is_head"], around), strict=True):
+                    column.append(value)
+        kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out.values(), kinds, strict=True)], names=list(out))
+
+
+def _equal_bytes(a: bytes, b: bytes) -> int:
+    """How many bytes two strings have in common from their beginning."""
+    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def passages_of(data: bytes, edges: list[dict]) -> list[tuple[int, int, list[int]]]:
+    """The passages to cut from a text, grown to where they stop being shared: (start, end, keepers).
+
+    They may grow into a chunk that this text is the first to hold.  What they take of it
+    stands in an earlier text, so every byte that is cut anywhere is kept somewhere.
+    """
+    grown = {}
+    for e in edges:
+        start, end, keepers = grown.get((e["start"], e["end"]), (e["start"], e["end"], []))
+        if e["is_head"]:
+            before = data[max(0, start - EDGE_BYTES) : start]
+            at = start - _equal_bytes(before[::-1], e["around"][::-1])
+            while at < start and data[at] & 0xC0 == 0x80:
+                at += 1
+            start, keepers = at, e["keepers"]
         else:
-            runs.append((p["start"], p["end"]))
-    return [(a, b) for a, b in runs if b - a >= LEAST_BYTES]
+            at = end + _equal_bytes(data[end : end + EDGE_BYTES], e["around"])
+            while end < at < len(data) and data[at] & 0xC0 == 0x80:
+                at -= 1
+            end = at
+        grown[e["start"], e["end"]] = start, end, keepers
+    passages = []
+    for start, end, keepers in sorted(grown.values()):
+        if passages and start <= passages[-1][1]:
+            first, last, others = passages.pop()
+            start, end, keepers = first, max(end, last), [*others, *keepers]
+        passages.append((start, end, keepers))
+    return [p for p in passages if p[1] - p[0] >= LEAST_BYTES]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, cut_bytes, first_docs = [], [], []
-        for row, doc_id, text, places in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "text", "places")), strict=True):
-            runs = repeated_runs(places or [], doc_id, row)
-            if runs:
+        for text, edges in zip(batch["text"].to_pylist(), batch["edges"].to_pylist(), strict=True):
+            passages = []
+            if edges:
                 data, kept, at = text.encode(), [], 0
-                for start, end in runs:
+                passages = passages_of(data, edges)
+                for start, end, _ in passages:
                     kept.append(data[at:start])
                     at = end
                 text = b"".join([*kept, data[at:]]).decode()
-            inside = {p["first"] for p in places or [] if any(a <= p["start"] < b for a, b in runs)} if runs else set()
             texts.append(text)
-            cut_bytes.append(sum(b - a for a, b in runs))
-            first_docs.append(sorted(inside))
+            cut_bytes.append(sum(end - start for start, end, _ in passages))
+            first_docs.append(sorted({doc for _, _, keepers in passages for doc in keepers}))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(texts, pa.string()), pa.array(cut_bytes, pa.int64()), pa.array(first_docs, pa.list_(pa.int64()))],
             names=["doc_id", "text", "cut_bytes", "first_doc_ids"],
@@ -143,41 +234,43 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     Returns, per row, ``doc_id``, the remaining ``text``, ``cut_bytes`` and ``first_doc_ids``
     (the documents that keep the passages; the document itself where it repeats its own
     text).  Earlier means a smaller id.  Passages of at least 200 bytes, some 50 short
-    words, are found wherever they stand; repeated phrases below 120 bytes stay.  Null and empty texts and rows
-    without an id come back as they are.  Rows that repeat an id count as one document that
-    repeats itself: the first row that holds a passage keeps it.
+    words, are found wherever they stand and cut to their ends; repeated phrases below 120 bytes
+    stay.  Null and empty texts and rows without an id come back as they are.  Rows that repeat
+    an id count as one document that repeats itself: the first row that holds a passage keeps it.
     """
     # Written once, so that the row numbers stay the same.
     docs = materialize(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"), "texts"
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"), "texts", "zstd"
     )
-    identified = docs.where("doc_id is not null")
     chunks = materialize(
-        identified.mapInArrow(_chunks, "row long, doc_id long, digests array<long>, sizes array<int>"), "chunks"
+        docs.where("doc_id is not null").mapInArrow(_chunks, "row long, doc_id long, digests array<long>, sizes array<int>"), "chunks"
     )
-    shared_ids = identified.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    first_rows = (
-        chunks.join(shared_ids, "doc_id", "left_semi")
-        .select("row", F.col("doc_id").alias("first"), F.explode("digests").alias("digest"))
-        .groupBy("first", "digest")
-        .agg(F.min("row").alias("first_row"))
+    repeated = chunks.select(F.explode("digests").alias("digest")).groupBy("digest").count().where("count > 1")
+    shared = chunks.mapInArrow(
+        _in_long_runs(bitmap_of(repeated, F.col("digest"))), "row long, doc_id long, digest long, start long, end long"
     )
-    repeated = materialize(
-        chunks.select("doc_id", F.explode("digests").alias("digest"))
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = (
+        shared.groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "row", "start")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
-        .join(first_rows, ["first", "digest"], "left"),
-        "repeated",
     )
-    bitmap = bitmap_of(repeated, F.col("digest"))
-    places = (
-        chunks.mapInArrow(_perhaps_repeated(bitmap), "row long, digest long, start long, end long")
-        .join(repeated, "digest")
+    edges = materialize(
+        shared.drop("doc_id")
+        .join(firsts, "digest")
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "digest", "first", "first_row"))).alias("places"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "first"))).alias("places"))
+        .mapInArrow(_edges, EDGE_COLUMNS),
+        "edges",
+    )
+    place = ["first_row", "at", "is_head"]
+    asked = edges.groupBy("first_row").agg(F.collect_set(F.struct("at", "is_head")).alias("asked"))
+    around = (
+        docs.select(F.col("row").alias("first_row"), "text")
+        .join(asked, "first_row")
+        .mapInArrow(_surroundings, "first_row long, at long, is_head boolean, around binary")
     )
-    return docs.join(places, "row", "left").mapInArrow(
+    grown = edges.join(around, place).groupBy("row").agg(F.collect_list(F.struct("start", "end", "is_head", "keepers", "around")).alias("edges"))
+    return docs.join(grown, "row", "left").mapInArrow(
         _cut, "doc_id long, text string, cut_bytes long, first_doc_ids array<long>"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -206,21 +207,25 @@ def test_shared_passages_are_cut_from_later_documents(spark):
     for i, text in rows:
         if i is not None and 1 < i < 30:
             assert 1 in got[i].first_doc_ids
-            assert 120 <= got[i].cut_bytes <= len(passage.encode()) + 40
-            assert got[i].text.startswith(text[: max(0, text.index(passage) - 20)])
+            # The words next to the passage may begin or end alike.
+            assert len(passage.encode()) <= got[i].cut_bytes <= len(passage.encode()) + 12
+            assert got[i].text.startswith(text[: max(0, text.index(passage) - 8)])
         elif i != 92:
             assert got[i].text == text and got[i].cut_bytes == 0
 
 
-def test_every_passage_of_51_short_words_is_found(spark):
+def test_every_passage_of_51_short_words_is_cut_to_its_ends(spark):
     rng = random.Random(4)
     text = lambda n: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.choice((3, 4, 5, 6, 7)))) for _ in range(n))
-    rows = []
+    rows, left = [], {}
     for i in range(1500):
-        passage = text(51)
-        rows += [(i, f"{text(9)} {passage} {text(9)}"), (10_000 + i, f"{text(12)} {passage} {text(7)}")]
+        passage, before, after = text(51), [text(9), text(12)], [text(9), text(7)]
+        rows += [(i + 10_000 * j, f"{before[j]} {passage} {after[j]}") for j in (0, 1)]
+        same_end = len(commonprefix([b[::-1] for b in before]))
+        same_start = len(commonprefix(after))
+        left[i], left[10_000 + i] = rows[-2][1], before[1][: len(before[1]) - same_end] + after[1][same_start:]
     got = repeated_passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(r.doc_id for r in got.where("cut_bytes >= 120").collect()) == list(range(10_000, 11_500))
+    assert {r.doc_id: r.text for r in got.collect()} == left
 
 
 def test_rows_that_share_an_id_keep_one_copy_of_their_text(spark):
