@@ -163,7 +163,7 @@ def write_archive(
         "shard int, page_id long, url string, refers_to long, payload_digest string, size long, record binary",
     )
     manifest = (
-        records.repartition(len(bounds) + 1, "shard")
+        records.repartitionById(len(bounds) + 1, "shard")
         .sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last(), "payload_digest", "url")
         .mapInArrow(_write(folder, file_bytes, date), "file string, records long, bytes long")
     )
@@ -196,7 +196,8 @@ def _read(folder: str):
 
 def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
     """Read back every record of an archive and check payloads against their digests."""
-    files = manifest.select("file").repartition("file")
+    # As many partitions as files, or else Spark would merge these few small rows into one task.
+    files = manifest.select("file").repartitionByRange(max(1, manifest.count()), "file")
     return files.mapInArrow(
         _read(folder),
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long",
