@@ -195,7 +195,7 @@ def write_token_shards(
     )
     shards = max(1, -(-sequences // shard_sequences))
     written = (
-        pieces.repartition(shards, F.floor(F.col("slot") / shard_sequences))
+        pieces.repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int"))
         .sortWithinPartitions("slot", "place")
         .mapInArrow(
             _write(folder, sequence_tokens, shard_sequences, sequences, end, width),
