@@ -1,8 +1,8 @@
 """Mix sources to target weights with built-in DataFrame functions only.
 
 Each source's words, document after document, are cut into blocks of fixed length.
-The mix is a sequence of slots, dealt over output shards; each shard draws how many slots
-each source gets from the multinomial over the targets.  A source's slots run through
+The mix is a sequence of slots, dealt over output shards at random, so that the number of slots
+each source gets in a shard is a multinomial draw over the targets.  A source's slots run through
 pseudorandom permutations of its block numbers, a new one for every pass over the source,
 and are joined with the blocks by number.
 """
@@ -20,6 +20,8 @@ BLOCK_WORDS = 64
 SHARDS = 64
 MAX_REPEATS = 3
 ROUNDS = 8
+#: Slots that one row stands for until the rows are spread over tasks.
+RUN_SLOTS = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -69,30 +71,38 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return weighted.withColumn("target", F.least(limit.cast("double"), F.col("weight") * F.lit(float(level))))
 
 
-def _slots(sources: DataFrame, shards: int, block_words: int, max_repeats: int, seed: int) -> DataFrame:
-    """One row per slot of the mix: the shard, the source and the number of the source's block."""
+def mix_slots(
+    sources: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS, seed: int = 1
+) -> DataFrame:
+    """One row per slot of the mix: the shard, the source and the number of the source's block.
+
+    ``sources`` comes from ``source_targets``.  Every slot of a source falls to a random shard, so
+    a shard's counts by source follow the multinomial over the targets, given its number of
+    slots, while the totals of each source stay at its target.
+    """
     blocks = F.ceil(F.col("source_size") / block_words)
-    wanted = sources.where("source_size > 0").withColumn("blocks", blocks)
     # Last blocks are short; the expected words of a slot are those of the source's mean block.
-    wanted = wanted.withColumn("share", F.col("target") * F.col("blocks") / F.col("source_size"))
-    per_shard = (
-        wanted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .withColumn("mean", F.col("share") / shards)
+    mean = F.col("target") * F.col("blocks") / F.col("source_size")
+    # Rounded up or down at random, so that small sources get their mean number of slots too.
+    chance = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+    wanted = (
+        sources.where("source_size > 0")
+        .withColumn("blocks", blocks)
+        .withColumn("slots", F.least(F.floor(mean + chance), F.col("blocks") * max_repeats))
+        .where("slots > 0")
     )
-    # The draws are systematic: each source gets its mean number of slots, rounded up or down at
-    # random, so that the totals stay near the targets even for small sources.
-    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    reached = F.floor(F.col("mean") * (F.col("shard") + 1) + start)
-    drawn = per_shard.withColumn("first", F.floor(F.col("mean") * F.col("shard") + start)).withColumn("last", reached - 1)
-    drawn = drawn.withColumn("last", F.least("last", F.col("blocks") * max_repeats - 1)).where("first <= last")
-    run = 10_000
-    runs = drawn.withColumn("run", F.explode(F.sequence(F.floor(F.col("first") / run), F.floor(F.col("last") / run))))
-    slots = runs.repartition("source", "run").withColumn(
-        "slot", F.explode(F.sequence(F.greatest("first", F.col("run") * run), F.least("last", F.col("run") * run + run - 1)))
+    runs = wanted.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / RUN_SLOTS))))
+    # A fixed number of partitions: runs are few small rows that each become many.
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    begin = F.col("run") * RUN_SLOTS
+    slots = runs.repartition(partitions, "source", "run").withColumn(
+        "slot", F.explode(F.sequence(begin, F.least(begin + RUN_SLOTS, F.col("slots")) - 1))
     )
     epoch = F.floor(F.col("slot") / F.col("blocks"))
     return slots.select(
-        "shard", "source", permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.xxhash64("source", epoch), seed).alias("block")
+        F.pmod(F.xxhash64("source", F.lit(seed), "slot"), F.lit(shards)).cast("int").alias("shard"),
+        "source",
+        permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.xxhash64("source", epoch), seed).alias("block"),
     )
 
 
@@ -136,7 +146,7 @@ def mix_sources(
     begin = F.greatest(F.col("block") * block_words - F.col("at"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("at"), F.col("size"))
     parts = parts.select("doc_id", "source", "block", "at", begin.alias("begin"), end.alias("end"))
-    times = _slots(sources, shards, block_words, max_repeats, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
+    times = mix_slots(sources, shards, block_words, max_repeats, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
     taken = (
         parts.alias("d")
         .join(times.alias("s"), same_source & (F.col("d.block") == F.col("s.block")))

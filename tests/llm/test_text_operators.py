@@ -135,6 +135,17 @@ def test_source_targets_share_the_excess(spark):
     assert got == pytest.approx({"a": 300, "b": 835, "c": 30, "d": 0, None: 835})
 
 
+def test_shards_draw_their_sources_at_random_and_totals_meet_the_targets(spark):
+    sizes = spark.createDataFrame([("a", 64_000), ("b", 640_000), (None, 320_000)], "source string, size long")
+    sources = mixing.source_targets(sizes)
+    got = Counter((r.source, r.shard) for r in mixing.mix_slots(sources, shards=50).select("source", "shard").collect())
+    for source, target in sources.select("source", "target").collect():
+        counts = np.array([got[source, shard] for shard in range(50)])
+        assert abs(counts.sum() * 64 - target) <= 64
+        # Drawn counts spread like a multinomial's: chi-square with 49 degrees of freedom.
+        assert 20 < ((counts - counts.mean()) ** 2 / counts.mean()).sum() < 95
+
+
 def test_mix_is_near_its_targets_and_repeats(docs, rows, empty):
     got = mixing.mix_sources(docs, block_words=16).collect()
     assert len(got) == len(rows)
