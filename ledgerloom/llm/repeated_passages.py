@@ -26,13 +26,12 @@ HASHED_BYTES = 16
 WINDOW = 64
 #: The least length of a repeated passage that is cut.
 LEAST_BYTES = 120
-#: Passages of this length are found wherever they stand: their first and last borders leave
-#: at least ``LEAST_INNER`` bytes between them.  ``EDGE_BYTES`` is how far a run may grow at either end.
-CERTAIN_BYTES = 200
+#: Shorter chunks would repeat by chance in most documents; their borders are left out.
+LEAST_CHUNK = 16
+#: Shorter runs of repeated chunks are phrases and not looked at further.
+LEAST_INNER = 32
+#: How far a run may grow at either end.
 EDGE_BYTES = 3 * WINDOW
-LEAST_INNER = CERTAIN_BYTES - 2 * WINDOW - HASHED_BYTES
-#: Shorter chunks also repeat by chance, so their first place says little about the text around them.
-TELLING_BYTES = 16
 
 GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 VALUES = mix(np.arange(1001, 1257, dtype=np.uint64))
@@ -64,6 +63,8 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ends = (rolling == least) & (rolling < 0xFFFF)
     # A run of one character is not cut up.
     ends[:-1] &= rolling[:-1] != rolling[1:]
+    at = np.flatnonzero(ends)
+    ends[at[1:][np.diff(at) < LEAST_CHUNK]] = False
     return ends
 
 
@@ -96,7 +97,7 @@ def _in_long_runs(repeated: np.ndarray):
             values, lengths = digests.flatten().to_numpy(), sizes.flatten().to_numpy()
             ends = np.cumsum(lengths, dtype=np.int64)
             before = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))[:-1]]
-            keep = np.flatnonzero(may_contain(repeated, values.view(np.uint64)))
+            keep = np.flatnonzero(may_contain(repeated, values.view(np.uint64)) & (lengths >= LEAST_CHUNK))
             # A new stretch begins after a chunk left out and with each row.
             new = np.ones(len(keep), bool)
             new[1:] = (np.diff(keep) > 1) | (np.diff(rows[keep]) > 0)
@@ -116,26 +117,19 @@ def repeated_runs(places: list[dict], row: int) -> list[dict]:
     """Runs of touching chunks that stand earlier in the corpus.
 
     ``places`` are the row's shared chunks in text order, each with the ``first`` place that holds it.
-    A run lies between its outermost telling chunks, ``head`` and ``tail``, or its longest where none is:
-    (size, first row, how far the text lies further on there).
+    ``head`` and ``tail`` are the places (row, offset) where the first and last chunk of a run
+    begin and end in the document that keeps them.
     """
     runs = []
     for p in places:
         first = p["first"]
         if first["row"] == row and first["start"] == p["start"]:
             continue
-        size = p["end"] - p["start"]
-        chunk = (size, first["row"], first["start"] - p["start"])
-        if not runs or runs[-1]["until"] != p["start"]:
-            runs.append({"since": p["start"], "head": (0,), "tail": (0,), "keepers": set()})
-        run = runs[-1]
-        run["until"] = p["end"]
-        run["keepers"].add(first["doc_id"])
-        if run["head"][0] < min(size, TELLING_BYTES):
-            run.update(head=chunk, start=p["start"])
-        if size >= min(run["tail"][0], TELLING_BYTES):
-            run.update(tail=chunk, end=p["end"])
-    return [r for r in runs if r["until"] - r["since"] >= LEAST_INNER]
+        if not runs or runs[-1]["end"] != p["start"]:
+            runs.append({"start": p["start"], "head": (first["row"], first["start"]), "keepers": set()})
+        runs[-1].update(end=p["end"], tail=(first["row"], first["start"] + p["end"] - p["start"]))
+        runs[-1]["keepers"].add(first["doc_id"])
+    return [r for r in runs if r["end"] - r["start"] >= LEAST_INNER]
 
 
 EDGE_COLUMNS = "row long, start long, end long, is_head boolean, keepers array<long>, first_row long, at long"
@@ -150,13 +144,23 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, places in zip(batch["row"].to_pylist(), batch["places"].to_pylist(), strict=True):
             for r in repeated_runs(places, row):
                 span, keepers = (row, r["start"], r["end"]), sorted(r["keepers"])
-                (_, head_row, head_shift), (_, tail_row, tail_shift) = r["head"], r["tail"]
-                found.append((*span, True, keepers, head_row, max(0, r["start"] + head_shift)))
-                found.append((*span, False, None, tail_row, r["end"] + tail_shift))
+                found.append((*span, True, keepers, *r["head"]))
+                found.append((*span, False, None, *r["tail"]))
         columns = zip(*found, strict=True) if found else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def _rows_in(wanted: np.ndarray):
+    """Leave out rows whose hash is not in the bitmap, before their texts are moved."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch["hash"].to_numpy().view(np.uint64)
+            yield batch.select(["first_row", "text"]).filter(pa.array(may_contain(wanted, hashes)))
+
+    return run
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes before or after each place asked for."""
     for batch in batches:
@@ -233,9 +237,9 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns, per row, ``doc_id``, the remaining ``text``, ``cut_bytes`` and ``first_doc_ids``
     (the documents that keep the passages; the document itself where it repeats its own
-    text).  Earlier means a smaller id.  Passages of at least 200 bytes, some 50 short
-    words, are found wherever they stand and cut to their ends; repeated phrases below 120 bytes
-    stay.  Null and empty texts and rows without an id come back as they are.  Rows that repeat
+    text).  Earlier means a smaller id.  Passages are cut to their ends.  One chunk inside a
+    passage is enough to find it; of random passages of 200 bytes 1 in 200 holds none, of 250
+    bytes 1 in 20,000.  Repeated phrases below 120 bytes stay.  Null and empty texts and rows without an id come back as they are.  Rows that repeat
     an id count as one document that repeats itself: the first row that holds a passage keeps it.
     """
     # Written once, so that the row numbers stay the same.
@@ -266,7 +270,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     place = ["first_row", "at", "is_head"]
     asked = edges.groupBy("first_row").agg(F.collect_set(F.struct("at", "is_head")).alias("asked"))
     around = (
-        docs.select(F.col("row").alias("first_row"), "text")
+        docs.select(F.col("row").alias("first_row"), "text", F.xxhash64("row").alias("hash"))
+        .mapInArrow(_rows_in(bitmap_of(edges, F.xxhash64("first_row"))), "first_row long, text string")
         .join(asked, "first_row")
         .mapInArrow(_surroundings, "first_row long, at long, is_head boolean, around binary")
     )
