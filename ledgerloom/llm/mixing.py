@@ -146,10 +146,11 @@ def mix_sources(
     begin = F.greatest(F.col("block") * block_words - F.col("at"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("at"), F.col("size"))
     parts = parts.select("doc_id", "source", "block", "at", begin.alias("begin"), end.alias("end"))
+    # One row per block drawn, though it comes from a small table: too many to broadcast.
     times = mix_slots(sources, shards, block_words, max_repeats, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
     taken = (
         parts.alias("d")
-        .join(times.alias("s"), same_source & (F.col("d.block") == F.col("s.block")))
+        .join(times.alias("s").hint("merge"), same_source & (F.col("d.block") == F.col("s.block")))
         .groupBy("d.source", "at", "doc_id")
         .agg(
             F.sum((F.col("end") - F.col("begin")) * F.col("times")).alias("taken"),

@@ -168,6 +168,13 @@ def test_mix_is_near_its_targets_and_repeats(docs, rows, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_drawn_blocks_are_not_broadcast(docs):
+    # There are as many as the texts have blocks, though Spark expects as few as there are sources.
+    plan = mixing.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    by_block = [line for line in plan.splitlines() if "Join" in line and "block#" in line]
+    assert by_block and all("SortMergeJoin" in line for line in by_block)
+
+
 def test_mixed_documents_keep_rows_without_an_id_of_their_own(spark):
     rng = random.Random(9)
     rows = [(i, prose(rng, n), "s") for i, n in ((None, 300), (None, 200), (1, 400), (1, 10), (2, 100))]
