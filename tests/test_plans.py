@@ -42,6 +42,12 @@ def test_cursor_predicates_reach_the_parquet_scan(spark, small_dir):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_filters_on_fields_do_not_parse_documents_again(spark, small_dir):
+    for query in (feed_jobs.parse_order_timestamp, feed_jobs.coerce_measures):
+        plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("~end~\"]") == 1
+
+
 def _scan_columns(df) -> list[str]:
     scan = next(line for line in plan_text(df).splitlines() if "FileScan parquet" in line)
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
