@@ -214,16 +214,19 @@ def _missed_by_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame, simi
                 F.greatest(F.size("hubs") / 16, F.lit(0.5)).alias("width"), F.explode("changes").alias("change"))
     )
     changes = materialize(changes, "changes")
-    common = changes.groupBy("hub", "change").agg(F.count("*").alias("uses")).where("uses > 1")
-    rare_first = Window.partitionBy("hub", "id").orderBy(F.coalesce("uses", F.lit(1)), "change")
+    # A link needs a change that an outside member has in common with another one.
+    common = changes.groupBy("hub", "change").agg(F.count("*").alias("uses"), F.bool_or("outside").alias("asked_for"))
+    common = common.where("uses > 1 and asked_for").drop("asked_for")
+    member = Window.partitionBy("hub", "id")
+    # All other changes count as rarer, so they stand before these.
+    place = F.col("d") - F.count("*").over(member) + F.row_number().over(member.orderBy("uses", "change"))
     t = F.col("d") - r * F.col("n")
     # A similar text's t differs by at most twice r times the larger set; half a change is slack for rounding.
     lowest = F.floor((t - 2 * r * F.col("n") / similarity - 0.5) / F.col("width"))
     highest = F.floor(F.least(t + 2 * r * F.col("n"), 2 * (F.col("d") - F.col("place") + 1) - t) / F.col("width") + 0.001)
     keys = materialize(
-        changes.join(common, ["hub", "change"], "left")
-        .withColumn("place", F.row_number().over(rare_first))
-        .where("uses > 1")
+        changes.join(common, ["hub", "change"])
+        .withColumn("place", place)
         .withColumn("size_class", F.floor(t / F.col("width")))
         .where(lowest <= highest)
         .select("id", "hub", "own", "outside", "change", "size_class", F.explode(F.sequence(lowest, highest)).alias("other_class")),
