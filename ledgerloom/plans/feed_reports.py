@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.json_docs import object_id, parse_payload
+from ledgerloom.functions.json_docs import object_id, with_payload
 from ledgerloom.functions.timestamps import date_text, parse_order_timestamp, seconds_between
 from ledgerloom.operators.merge import latest_documents
 from ledgerloom.operators.running import with_earlier_max
@@ -55,20 +55,27 @@ def status_stays(documents: DataFrame) -> DataFrame:
     """
     v = F.col("_v")
 
-    def entry(item: Column, position: Column) -> Column:
-        at = parse_order_timestamp(date_text(item, "$.dttm"))
+    # Two steps, each a list of its own, so that no entry's text is read or parsed twice.
+    def as_written(item: Column) -> Column:
         name = F.variant_get(item, "$.status", "variant")
         return F.struct(
-            seconds_between(F.lit("0001-01-01").cast("timestamp_ntz"), at).alias("second"),
-            position.alias("position"),
-            F.to_date(at).alias("day"),
+            date_text(item, "$.dttm").alias("text"),
             F.when(F.schema_of_variant(name) == "STRING", F.variant_get(name, "$", "string")).alias("status"),
         )
 
-    entries = F.transform(F.try_variant_get(v, "$.statuses", "array<variant>"), entry)
-    usable = F.array_sort(F.filter(entries, lambda e: e["second"].isNotNull() & e["status"].isNotNull()))
-    stays = documents.select(parse_payload(F.col("doc")).alias("_v")).select(
-        object_id(v, "$.restaurant.id").alias("restaurant_key"), usable.alias("_entries")
+    def timed(entry: Column, position: Column) -> Column:
+        return F.struct(parse_order_timestamp(entry["text"]).alias("at"), position.alias("position"), entry["status"].alias("status"))
+
+    entries = F.transform(F.transform(F.try_variant_get(v, "$.statuses", "array<variant>"), as_written), timed)
+    usable = F.filter(entries, lambda e: e["at"].isNotNull() & e["status"].isNotNull())
+    start = F.lit("0001-01-01").cast("timestamp_ntz")
+    entry = F.transform(usable, lambda e: F.struct(
+        seconds_between(start, e["at"]).alias("second"), e["position"].alias("position"),
+        F.to_date(e["at"]).alias("day"), e["status"].alias("status"),
+    ))
+    # Out of a one-element array, as later filters on a plain column would build the list again.
+    stays = with_payload(documents).where("is_valid").select(
+        object_id(v, "$.restaurant.id").alias("restaurant_key"), F.explode(F.array(F.array_sort(entry))).alias("_entries")
     ).where(F.col("restaurant_key").isNotNull())
     return stays.select("restaurant_key", F.posexplode("_entries").alias("_i", "_from"), "_entries").select(
         "restaurant_key", "_from.day", "_from.status",

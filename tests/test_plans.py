@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import re
 
-from ledgerloom.plans import feed_jobs, mart, staging_jobs
+from ledgerloom.plans import feed_jobs, feed_reports, mart, staging_jobs
 from ledgerloom.plans.build import WarehouseBuild
+from ledgerloom.sources.tables import read_source
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -48,6 +49,12 @@ def test_filters_on_fields_do_not_parse_documents_again(spark, small_dir):
         assert plan.count("~end~\"]") == 1
 
 
+def test_status_entries_are_read_from_a_document_parsed_once(spark, small_dir):
+    stays = feed_reports.status_stays(read_source(spark, small_dir, "order_docs"))
+    plan = stays._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("~end~\"]") == 1 and plan.count("[\"$date\"]") == 1
+
+
 def _scan_columns(df) -> list[str]:
     scan = next(line for line in plan_text(df).splitlines() if "FileScan parquet" in line)
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
