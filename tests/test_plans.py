@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from ledgerloom.plans import feed_jobs, feed_reports, mart, staging_jobs
+from ledgerloom.plans import feed_jobs, feed_reports, mart, staging_jobs, warehouse_jobs
 from ledgerloom.plans.build import WarehouseBuild
 from ledgerloom.sources.tables import read_source
 
@@ -55,6 +55,11 @@ def test_status_entries_are_read_from_a_document_parsed_once(spark, small_dir):
     assert plan.count("~end~\"]") == 1 and plan.count("[\"$date\"]") == 1
 
 
+def test_load_outcomes_are_counted_without_parsing_sources_again(spark, small_dir):
+    plan = warehouse_jobs.load_accounting(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "~end~" not in plan
+
+
 def _scan_columns(df) -> list[str]:
     scan = next(line for line in plan_text(df).splitlines() if "FileScan parquet" in line)
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1)
