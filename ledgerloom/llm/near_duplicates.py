@@ -12,10 +12,11 @@ the one to keep.
    were copied from.  In small bands all members are compared.
 4. The packed bits estimate each candidate pair's similarity; clear misses go.
 5. What is left is confirmed on the full shingle sets, read again from the texts.
-6. Members of a crowded band that are not in their hub's group by then are compared with
-   those that changed the same shingles of the hub's text.  Similar texts must have many
-   changes in common, so joining the rarest ones misses no link, and texts that each
-   changed something else never meet.
+6. Crowded bands whose hubs meet each other form a family around one of these hubs.  Members
+   that are not in that hub's group by then are compared with it, and with those that changed
+   the same shingles of its text.  Similar texts must have many changes in common, so
+   joining the rarest ones misses no link, and texts that each changed something else
+   never meet.
 """
 
 from __future__ import annotations
@@ -156,10 +157,25 @@ def _band_members(classes: DataFrame) -> DataFrame:
     shared = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     members = materialize(keys.join(shared, "band"), "bands")
     weight = members.groupBy("id").agg(F.sum("members").alias("meetings"))
-    hubs = members.join(weight, "id").groupBy("band").agg(F.max_by("id", F.struct("meetings", -F.col("id"))).alias("hub"))
+    hubs = members.join(weight, "id").groupBy("band").agg(F.max(F.struct("meetings", -F.col("id"))).alias("most"))
+    hubs = hubs.select("band", (-F.col("most.col2")).alias("hub"), F.col("most.meetings").alias("hub_meetings"))
     return materialize(members.join(hubs, "band"), "hubs")
 
 
+def _families(members: DataFrame) -> DataFrame:
+    """Each member of a crowded band with the hub of its family, once.
+
+    A hub that is also in other bands leaves its members to the hub there that meets most others.
+    A family of copies then has few hubs, and its members are described once or twice and
+    not once for every band.
+    """
+    crowded = materialize(
+        members.where(F.col("members") > SMALL_BUCKET).groupBy("id", "hub").agg(F.max("hub_meetings").alias("meetings")), "crowded"
+    )
+    heads = crowded.groupBy("id").agg(F.max_by("hub", F.struct("meetings", -F.col("hub"))).alias("head"))
+    return crowded.join(heads.withColumnRenamed("id", "hub"), "hub").select("id", F.col("head").alias("hub")).distinct()
+
+
 def _pairs(met: DataFrame) -> DataFrame:
     """Each pair of ``id`` and ``other`` once, as ``a < b``."""
     return met.where("id <> other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
@@ -183,20 +199,20 @@ def _perhaps_similar(pairs: DataFrame, bits: DataFrame, similarity: float) -> Da
 
 
 def _missed_by_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """Candidate pairs of crowded bands with a member outside its hub's group; None if there is none.
+    """Candidate pairs of families with a member outside its hub's group; None if there is none.
 
     A text is described by its changes, the shingles that only it or only its hub has.  Let
     d be their number, n the size of its set, r = (1 - similarity) / (1 + similarity) and
     t = d - r * n.  Two similar texts have at least (t + t') / 2 changes in common, and at
     least one if one of them is not similar to the hub.  With changes ordered from rare to
     common, their first common one then stands among the first d - (t + t') / 2 + 1 of each.
-    Only these are joined, for every class of t' that a similar text can have.
+    Only these are joined, for every class of t' that a similar text can have.  Texts that may
+    be similar to the hub are paired with it.
     """
-    crowded = members.where(F.col("members") > SMALL_BUCKET).select("id", "hub").distinct()
     group_of = groups.select(F.col("node").alias("id"), F.col("component").alias("own"))
     hub_group = groups.select(F.col("node").alias("hub"), F.col("component").alias("hubs"))
     placed = materialize(
-        crowded.join(group_of, "id", "left").join(hub_group, "hub", "left").select(
+        _families(members).join(group_of, "id", "left").join(hub_group, "hub", "left").select(
             "id", "hub", F.coalesce("own", "id").alias("own"), (F.coalesce("own", "id") != F.coalesce("hubs", "hub")).alias("outside")
         ),
         "placed",
@@ -237,7 +253,8 @@ def _missed_by_hubs(members: DataFrame, groups: DataFrame, sets: DataFrame, simi
         F.col("id").alias("other"), F.col("own").alias("others"), "hub", "change",
         F.col("size_class").alias("other_class"), F.col("other_class").alias("size_class"),
     )
-    return _pairs(asking.join(asked, ["hub", "change", "size_class", "other_class"]).where("own <> others").select("id", "other"))
+    met = asking.join(asked, ["hub", "change", "size_class", "other_class"]).where("own <> others").select("id", "other")
+    return _pairs(met.unionByName(placed.where("outside").select("id", F.col("hub").alias("other"))))
 
 
 def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:

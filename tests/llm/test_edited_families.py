@@ -68,3 +68,15 @@ def test_candidates_of_the_last_step_do_not_grow_with_the_square(spark, monkeypa
         near.near_duplicates(docs).count()
     assert counts[1] <= 3 * counts[0] + 400
     print(counts)
+
+
+def test_bands_whose_hubs_meet_are_one_family(spark):
+    """Nine crowded bands with a hub each, all of which also meet in the band of text 0."""
+    bands = {0: [0, 100]}
+    for k in range(1, 10):
+        bands[k] = [0, k]
+        bands.update({100 * k + i: [k] for i in range(12)})
+    bands.update({2000 + i: [100] for i in range(40)})
+    bands.update({3000 + i: [0] for i in range(5)})
+    members = near._band_members(spark.createDataFrame(list(bands.items()), "id long, bands array<long>"))
+    assert sorted(tuple(r) for r in near._families(members).collect()) == [(i, 0) for i in sorted(bands)]
