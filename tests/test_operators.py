@@ -16,6 +16,7 @@ from ledgerloom.operators.lookups import lookup_as_of
 from ledgerloom.operators.merge import insert_if_absent, land_documents, upsert
 from ledgerloom.operators.scd2 import scd2_merge
 from ledgerloom.plans.mart import settlement_amounts
+from ledgerloom.plans.staging import envelope_from_changes
 from ledgerloom.sources.scans import timestamp_cursor_page
 
 
@@ -220,3 +221,15 @@ def test_numbers_with_an_exponent_are_read_exactly(spark):
 def test_text_that_is_not_one_object_is_malformed(spark, text):
     row = spark.createDataFrame([(text, ' {"a": {"b": "~end~"}} ')], "bad string, good string")
     assert row.select(parse_payload(F.col("bad")).isNull(), F.to_json(parse_payload(F.col("good")))).first() == (True, '{"a":{"b":"~end~"}}')
+
+
+def test_payloads_are_grouped_in_more_tasks_as_they_grow(spark, monkeypatch):
+    changes = spark.range(2000).select(
+        F.col("id").alias("seq"), (F.col("id") % 1000).cast("string").alias("object_id"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("update_ts"), F.format_string('{"n":%d}', F.col("id")).alias("doc"),
+    )
+    monkeypatch.setattr("ledgerloom.operators.keys.PAYLOADS_PER_TASK", 100)
+    landed = envelope_from_changes(changes)
+    assert landed.rdd.getNumPartitions() == 20
+    rows = {r.object_id: (r.id, r.object_value) for r in landed.collect()}
+    assert rows == {str(n): (n, f'{{"n":{n + 1000}}}') for n in range(1000)}
